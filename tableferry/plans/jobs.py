@@ -9,6 +9,8 @@ a fresh folder under the cluster's shared ``spark.checkpoint.dir`` and return wh
 
 from __future__ import annotations
 
+from pathlib import Path
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -345,3 +347,14 @@ def transfer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(out[c] for c in migrate.OUTCOME_COLUMNS)], migrate.OUTCOME_SCHEMA)
 
 
+
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Plain SQL stating what some jobs return, keyed by job name, for checking them in another engine.
+
+    The SQL reads the same tables registered as views under their names (DuckDB dialect).
+    """
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
