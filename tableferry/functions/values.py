@@ -79,14 +79,32 @@ def value_text(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
+WHITESPACE_CHARS = " \t\n\r\x0b\f"
+
+
+def whitespace_only(c: Column) -> Column:
+    """Strings of one or more ASCII white-space characters and nothing else.
+
+    Trimming stops at the first other character, so long text costs almost nothing; a regular
+    expression would scan every position of it.
+    """
+    return (F.length(c) > 0) & (F.length(F.trim(c, F.lit(WHITESPACE_CHARS))) == 0)
+
+
 def number_value(c: Column, dt: T.DataType) -> Column | None:
-    """The column as a number for moments: numbers as they are, numeric text parsed, else None."""
+    """The column as a number for moments: numbers as they are, numeric text parsed, else None.
+
+    Text is parsed only when it reads as a decimal number (``DECIMAL_TEXT``); a look at its first
+    non-blank character rules most other text out before the full pattern is tried.
+    """
     if isinstance(dt, T.DecimalType):
         return c
     if is_numeric(dt):
         return c.cast("double") if not is_floating(dt) else c
     if is_string(dt):
-        return F.when(c.rlike(DECIMAL_TEXT), F.trim(c, F.lit(" \t\n\r\x0b\f")).cast("double"))
+        trimmed = F.trim(c, F.lit(WHITESPACE_CHARS))
+        plausible = F.substring(trimmed, 1, 1).isin(list("0123456789+-."))
+        return F.when(plausible & c.rlike(DECIMAL_TEXT), trimmed.cast("double"))
     return None
 
 

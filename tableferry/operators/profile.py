@@ -1,41 +1,43 @@
 """Column profiling: twenty facts about every column of a table.
 
-The profile is built from two kinds of aggregate, whatever the number of columns:
-
-* a **simple pass** - one global aggregate computing, for every column at once, NULL/NaN counts,
-  white-space and empty strings, non-NULL counts, mean and sample standard deviation;
-* a **frequency pass** - ``GROUPING SETS ((c1), (c2), ...)`` counting each value of each column,
-  then one global aggregate over those counts giving distinct values, extremes, how often the
-  extremes occur, and the most and least frequent values.
-
-Both passes aggregate partially on every executor before they shuffle, so the final step handles
-one small row per partition and per column; a dominant value costs one row per partition, not a
-hot task.  Values keep their own types until the very end (NaN above every number, -0.0 equal to
-0.0, strings by code point, arrays element by element) and are only then written as text.
-
-Spark accepts at most 64 grouping columns, so wider tables are profiled in batches of 64 columns;
-each batch reads only its own columns from the columnar source.
+Columns of any number and type are profiled together.  Each row is first unpivoted into one narrow
+row per column - ``(idx, s0, s1, ...)``, one typed slot per distinct column type, only the column's
+own slot filled - so values keep their native types and ordering (NaN above every number, -0.0
+equal to 0.0, strings by code point, arrays element by element) without a 64-column grouping
+limit.  Two aggregates follow:
+
+* a **simple pass** - ``groupBy(idx)``: NULL/NaN counts, white-space and empty strings, non-NULL
+  counts, mean and sample standard deviation;
+* a **frequency pass** - ``groupBy(idx, slots)`` counting each value, then ``groupBy(idx)``
+  giving distinct values, extremes, how often the extremes occur, and the most and least frequent
+  values (ties to the smallest value, NULL last).
+
+Every aggregate is partial before its shuffle.  A dominant value costs one row per partition, and
+the last step handles one small row per partition and column, so no task is hot.  Values are
+written as text only at the very end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.values import (
-    WHITESPACE_ONLY,
     canonical,
     col,
+    is_floating,
     is_string,
-    null_or_nan,
     number_value,
     value_text,
+    whitespace_only,
 )
 
-GROUPING_LIMIT = 64
+
+# Columns unpivoted per union branch; keeps each stage under Spark's code-generation field limit.
+CHUNK = 32
 
 LABELS = ["schema_name", "table_name", "column_names", "data_types"]
 SIMPLE_METRICS = ["num_rows", "num_null", "num_spaces", "num_blank", "count", "mean", "stddev"]
@@ -70,104 +72,114 @@ PROFILE_COLUMNS = LABELS + [
 ]
 
 
-def _rows(parts: list[Column]) -> Column:
-    return F.inline(F.array(*parts))
-
-
-def _simple_pass(data: DataFrame, fields: Sequence[T.StructField], wanted: set[str]) -> DataFrame:
-    """One global aggregate over all columns, unpivoted to one row per column position."""
-    aggs = [F.count(F.lit(1)).cast("long").alias("num_rows")]
-    per_col = []
-    for i, f in enumerate(fields):
-        c, dt = F.col(f"c{i}"), f.dataType
-        names = {}
-        if "num_null" in wanted:
-            aggs.append(F.count_if(null_or_nan(c, dt)).cast("long").alias(f"nn{i}"))
-            names["num_null"] = F.col(f"nn{i}")
-        if "num_spaces" in wanted:
-            names["num_spaces"] = F.lit(0).cast("long")
-            if is_string(dt):
-                aggs.append(F.count_if(c.rlike(WHITESPACE_ONLY)).cast("long").alias(f"ns{i}"))
-                names["num_spaces"] = F.col(f"ns{i}")
-        if "num_blank" in wanted:
-            names["num_blank"] = F.lit(0).cast("long")
-            if is_string(dt):
-                aggs.append(F.count_if(c == F.lit("")).cast("long").alias(f"nb{i}"))
-                names["num_blank"] = F.col(f"nb{i}")
-        if "count" in wanted:
-            aggs.append(F.count(c).cast("long").alias(f"nc{i}"))
-            names["count"] = F.col(f"nc{i}")
-        if "mean" in wanted or "stddev" in wanted:
-            num = number_value(c, dt)
-            names["mean"] = F.lit(None).cast("double")
-            names["stddev"] = F.lit(None).cast("double")
-            if num is not None:
-                aggs.append(F.avg(num).cast("double").alias(f"mu{i}"))
-                aggs.append(F.stddev_samp(num).cast("double").alias(f"sd{i}"))
-                names["mean"] = F.col(f"mu{i}")
-                names["stddev"] = F.col(f"sd{i}")
-        per_col.append(names)
-    wide = data.agg(*aggs)
-    metrics = [m for m in SIMPLE_METRICS if m in wanted and m != "num_rows"]
-    parts = [
-        F.struct(
-            F.lit(i).alias("pos"),
-            F.col("num_rows").alias("num_rows"),
-            *[per_col[i][m].alias(m) for m in metrics],
-        )
-        for i in range(len(fields))
-    ]
-    return wide.select(_rows(parts))
-
-
-def _grouping_id(width: int, j: int) -> int:
-    """grouping_id() of the set holding only column ``j`` of ``width``, as a signed 64-bit value."""
-    value = ((1 << width) - 1) ^ (1 << (width - 1 - j))
-    return value - (1 << 64) if value >= (1 << 63) else value
-
+def _narrow(data: DataFrame) -> tuple[DataFrame, list[T.DataType]]:
+    """One row per (row, column): ``idx`` plus one slot per distinct column type.
 
-def _frequency_pass(
-    data: DataFrame, fields: Sequence[T.StructField], positions: Sequence[int]
-) -> DataFrame:
-    """Value counts of up to 64 columns in one grouping-sets aggregate, reduced to one row per column."""
-    cols = [F.col(f"c{i}") for i in positions]
-    freq = data.select(*cols).groupingSets([[c] for c in cols], *cols).agg(
-        F.count(F.lit(1)).cast("long").alias("__n"), F.grouping_id().alias("__g")
-    )
-    n, g = F.col("__n"), F.col("__g")
-    aggs, parts = [], []
-    for j, i in enumerate(positions):
-        c = F.col(f"c{i}")
-        mine = g == F.lit(_grouping_id(len(positions), j))
-        present = mine & c.isNotNull()
-        aggs += [
-            F.count_if(mine).cast("long").alias(f"d{i}"),
-            F.min(F.when(mine, F.struct((-n).alias("k"), c.isNull().alias("z"), c.alias("v")))).alias(f"mf{i}"),
-            F.min(F.when(mine, F.struct(n.alias("k"), c.isNull().alias("z"), c.alias("v")))).alias(f"lf{i}"),
-            F.min(F.when(present, F.struct(c.alias("v"), n.alias("k")))).alias(f"lo{i}"),
-            F.max(F.when(present, F.struct(c.alias("v"), n.alias("k")))).alias(f"hi{i}"),
-        ]
-        dt = data.schema[f"c{i}"].dataType
-        parts.append(
+    Columns are unpivoted in chunks, one union branch each, so that every stage stays narrow
+    enough for whole-stage code generation however wide the table is; each branch reads only its
+    own columns from a columnar source.
+    """
+    types: list[T.DataType] = []
+    slot_of: list[int] = []
+    for f in data.schema.fields:
+        key = f.dataType.simpleString()
+        found = [k for k, t in enumerate(types) if t.simpleString() == key]
+        if not found:
+            types.append(f.dataType)
+            found = [len(types) - 1]
+        slot_of.append(found[0])
+    fields = data.schema.fields
+    pieces = []
+    for start in range(0, len(fields), CHUNK):
+        parts = [
             F.struct(
-                F.lit(i).alias("pos"),
-                value_text(F.col(f"lo{i}.v"), dt).alias("min"),
-                F.coalesce(F.col(f"lo{i}.k"), F.lit(0).cast("long")).alias("counts_min"),
-                value_text(F.col(f"hi{i}.v"), dt).alias("max"),
-                F.coalesce(F.col(f"hi{i}.k"), F.lit(0).cast("long")).alias("counts_max"),
-                F.col(f"d{i}").alias("num_distinct"),
-                value_text(F.col(f"mf{i}.v"), dt).alias("most_freq_value"),
-                F.coalesce(-F.col(f"mf{i}.k"), F.lit(0).cast("long")).alias("most_freq_value_count"),
-                value_text(F.col(f"lf{i}.v"), dt).alias("least_freq_value"),
-                F.coalesce(F.col(f"lf{i}.k"), F.lit(0).cast("long")).alias("least_freq_value_count"),
+                F.lit(i).alias("idx"),
+                *[
+                    (F.col(fields[i].name) if slot_of[i] == k else F.lit(None).cast(t)).alias(f"s{k}")
+                    for k, t in enumerate(types)
+                ],
             )
-        )
-    return freq.agg(*aggs).select(_rows(parts))
-
-
-def _batches(n: int, size: int = GROUPING_LIMIT) -> Iterable[list[int]]:
-    for start in range(0, n, size):
-        yield list(range(start, min(n, start + size)))
+            for i in range(start, min(len(fields), start + CHUNK))
+        ]
+        pieces.append(data.select(F.inline(F.array(*parts))))
+    narrow = pieces[0]
+    for p in pieces[1:]:
+        narrow = narrow.unionByName(p)
+    return narrow, types
+
+
+def _any(flags: list[Column]) -> Column:
+    return F.coalesce(*flags, F.lit(False)) if flags else F.lit(False)
+
+
+def _slots(types: list[T.DataType]) -> list[Column]:
+    return [F.col(f"s{k}") for k in range(len(types))]
+
+
+def _all_null(types: list[T.DataType]) -> Column:
+    out = F.lit(True)
+    for c in _slots(types):
+        out = out & c.isNull()
+    return out
+
+
+def _simple_pass(narrow: DataFrame, types: list[T.DataType], wanted: set[str]) -> DataFrame:
+    """Per column: NULL/NaN, white-space and empty strings, non-NULL count, mean, sample stddev."""
+    slots = _slots(types)
+    z = _all_null(types)
+    nan = _any([F.isnan(c) for c, t in zip(slots, types) if is_floating(t)])
+    strings = [(c, t) for c, t in zip(slots, types) if is_string(t)]
+    numbers = [number_value(c, t) for c, t in zip(slots, types)]
+    numbers = [n.cast("double") for n in numbers if n is not None]
+    num = F.coalesce(*numbers) if numbers else F.lit(None).cast("double")
+    aggs = {
+        "num_rows": F.count(F.lit(1)),
+        "num_null": F.count_if(z | nan),
+        "num_spaces": F.count_if(_any([whitespace_only(c) for c, _ in strings])),
+        "num_blank": F.count_if(_any([c == F.lit("") for c, _ in strings])),
+        "count": F.count_if(~z),
+        "mean": F.avg(num),
+        "stddev": F.stddev_samp(num),
+    }
+    chosen = [m for m in SIMPLE_METRICS if m in wanted]
+    out = narrow.groupBy("idx").agg(
+        *[(aggs[m].cast("double") if m in ("mean", "stddev") else aggs[m].cast("long")).alias(m) for m in chosen]
+    )
+    return out.withColumnRenamed("idx", "pos")
+
+
+def _text(struct_col: str, types: list[T.DataType]) -> Column:
+    """The one filled slot of a value struct, written as text."""
+    return F.coalesce(*[value_text(F.col(f"{struct_col}.s{k}"), t) for k, t in enumerate(types)])
+
+
+def _frequency_pass(narrow: DataFrame, types: list[T.DataType]) -> DataFrame:
+    """Per column: distinct values, extremes and their counts, most and least frequent values."""
+    slots = _slots(types)
+    freq = narrow.groupBy("idx", *slots).agg(F.count(F.lit(1)).cast("long").alias("__n"))
+    n = F.col("__n")
+    z = _all_null(types)
+    v = F.struct(*slots)
+    per = freq.groupBy("idx").agg(
+        F.count(F.lit(1)).cast("long").alias("num_distinct"),
+        F.min(F.struct((-n).alias("k"), z.alias("z"), v.alias("v"))).alias("mf"),
+        F.min(F.struct(n.alias("k"), z.alias("z"), v.alias("v"))).alias("lf"),
+        F.min(F.when(~z, F.struct(v.alias("v"), n.alias("k")))).alias("lo"),
+        F.max(F.when(~z, F.struct(v.alias("v"), n.alias("k")))).alias("hi"),
+    )
+    zero = F.lit(0).cast("long")
+    return per.select(
+        F.col("idx").alias("pos"),
+        _text("lo.v", types).alias("min"),
+        F.coalesce(F.col("lo.k"), zero).alias("counts_min"),
+        _text("hi.v", types).alias("max"),
+        F.coalesce(F.col("hi.k"), zero).alias("counts_max"),
+        "num_distinct",
+        _text("mf.v", types).alias("most_freq_value"),
+        F.coalesce(-F.col("mf.k"), zero).alias("most_freq_value_count"),
+        _text("lf.v", types).alias("least_freq_value"),
+        F.coalesce(F.col("lf.k"), zero).alias("least_freq_value_count"),
+    )
 
 
 def profile(
@@ -179,7 +191,7 @@ def profile(
 ) -> DataFrame:
     """Profile ``columns`` of ``df`` (all by default): one row per column.
 
-    ``metrics`` restricts the output to some of the twenty fields and skips the passes they do
+    ``metrics`` restricts the output to some of the twenty fields and skips the pass they do
     not need.  Column names may hold dots, spaces or reserved words: columns are addressed by
     position internally and labelled with their exact names.
     """
@@ -192,15 +204,21 @@ def profile(
         "pos int, column_names string, data_types string",
     )
     out = labels
-    simple = [m for m in SIMPLE_METRICS if m in wanted]
-    if simple:
-        out = out.join(F.broadcast(_simple_pass(data, fields, wanted)), "pos", "left")
+    narrow, types = _narrow(data)
+    zero = F.lit(0).cast("long")
+    if any(m in wanted for m in SIMPLE_METRICS) and names:
+        simple = _simple_pass(narrow, types, wanted)
+        out = out.join(F.broadcast(simple), "pos", "left")
+        # an empty table has no narrow rows: its counts are 0
+        for m in SIMPLE_METRICS:
+            if m in wanted and m not in ("mean", "stddev"):
+                out = out.withColumn(m, F.coalesce(F.col(m), zero))
     if any(m in wanted for m in FREQUENCY_METRICS) and names:
-        freq = None
-        for batch in _batches(len(names)):
-            part = _frequency_pass(data, fields, batch)
-            freq = part if freq is None else freq.unionByName(part)
+        freq = _frequency_pass(narrow, types)
         out = out.join(F.broadcast(freq), "pos", "left")
+        for m in ("counts_min", "counts_max", "num_distinct", "most_freq_value_count", "least_freq_value_count"):
+            if m in wanted:
+                out = out.withColumn(m, F.coalesce(F.col(m), zero))
     chosen = [m for m in PROFILE_COLUMNS[4:] if m in wanted]
     return out.orderBy("pos").select(
         F.lit(schema_name).cast("string").alias("schema_name"),
@@ -224,8 +242,8 @@ def approx_distinct(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -
 
     Values are put in canonical form first (NaN one value, -0.0 equal to 0.0) and NULL counts as one
     value when present.  Columns whose estimate is under ``exact_below`` are then counted exactly
-    by a grouping-sets pass over just those columns, which stays cheap at any table size because
-    each executor sends at most that many values per column.
+    by a frequency pass over just those columns, which stays cheap at any table size because each
+    executor sends at most about that many values per column.
     """
     names = list(df.columns)
     fields = [df.schema[n] for n in names]
@@ -241,10 +259,10 @@ def approx_distinct(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -
     estimates = {i: est[f"e{i}"] for i in range(len(names))}
     small = [i for i, e in estimates.items() if e < exact_below]
     exact: dict[int, int] = {}
-    for batch in _batches(len(small)):
-        positions = [small[k] for k in batch]
-        counts = _frequency_pass(data, fields, positions).select("pos", "num_distinct").collect()
-        exact.update({r["pos"]: r["num_distinct"] for r in counts})
+    if small:
+        narrow, types = _narrow(data.select([F.col(f"c{i}") for i in small]))
+        counts = narrow.groupBy("idx", *_slots(types)).count().groupBy("idx").count().collect()
+        exact = {small[r["idx"]]: r["count"] for r in counts}
     rows = [(names[i], int(exact.get(i, estimates[i]))) for i in range(len(names))]
     return df.sparkSession.createDataFrame(rows, "column_names string, approx_distinct bigint")
 

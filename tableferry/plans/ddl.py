@@ -9,6 +9,8 @@ others carry on.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,12 @@ def create_namespaces(
     return catalog.spark.createDataFrame(rows, "namespace string, created boolean")
 
 
+def _in_parallel(fn, items: list, parallelism: int) -> list:
+    """Apply ``fn`` to every item on a few driver threads; each call submits its own small Spark job."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fn, items))
+
+
 def _table_specs(tables: DataFrame, columns: DataFrame, manifest: DataFrame, default_schema: str) -> list:
     """Per in-scope table: plan fields and its typed columns in ordinal order."""
     plan = table_plan(tables, columns, manifest, default_schema)
@@ -82,7 +90,7 @@ def _table_specs(tables: DataFrame, columns: DataFrame, manifest: DataFrame, def
 
 def create_tables(
     catalog: LakeCatalog, tables: DataFrame, columns: DataFrame, manifest: DataFrame,
-    default_schema: str = DEFAULT_SCHEMA, unmapped_as_string: bool = False,
+    default_schema: str = DEFAULT_SCHEMA, unmapped_as_string: bool = False, parallelism: int = 8,
 ) -> DataFrame:
     """Create or replace each in-scope table empty, typed by the Spark rules, partitioned when set.
 
@@ -91,11 +99,8 @@ def create_tables(
     ``unmapped_as_string`` a type without a rule is carried as text instead of failing.
     """
     specs = _table_specs(tables, columns, manifest, default_schema)
-    outcomes = []
-    for r in specs:
-        schema_name, table_name = r["table_schema"], r["table_name"]
-        status, error = _create_one(catalog, r, unmapped_as_string)
-        outcomes.append((schema_name, table_name, status, error))
+    results = _in_parallel(lambda r: _create_one(catalog, r, unmapped_as_string), specs, parallelism)
+    outcomes = [(r["table_schema"], r["table_name"], status, error) for r, (status, error) in zip(specs, results)]
     return catalog.spark.createDataFrame(outcomes, OUTCOME)
 
 
@@ -127,7 +132,7 @@ def _create_one(catalog: LakeCatalog, r, unmapped_as_string: bool) -> tuple[str,
 
 def create_target_tables(
     catalog: LakeCatalog, tables: DataFrame, columns: DataFrame, manifest: DataFrame,
-    default_schema: str = DEFAULT_SCHEMA,
+    default_schema: str = DEFAULT_SCHEMA, parallelism: int = 8,
 ) -> DataFrame:
     """The whole DDL job: validate the manifest, create namespaces, then every in-scope table.
 
@@ -141,9 +146,9 @@ def create_target_tables(
     manifest = manifest.where(F.col("source_tab").isNotNull() & (F.col("source_tab") != ""))
     create_namespaces(catalog, tables, manifest, default_schema)
     specs = _table_specs(tables, columns, manifest, default_schema)
+    results = _in_parallel(lambda r: _create_one(catalog, r, unmapped_as_string=True), specs, parallelism)
     rows = []
-    for r in specs:
-        status, _ = _create_one(catalog, r, unmapped_as_string=True)
+    for r, (status, _) in zip(specs, results):
         part = None if r["conflict"] else r["partition_column"]
         rows.append((r["table_schema"], r["table_name"], r["target_table"], part, r["ddl"], status))
     return catalog.spark.createDataFrame(
