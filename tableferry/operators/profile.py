@@ -237,33 +237,29 @@ def column_list(df: DataFrame, schema_name: str | None, table_name: str | None)
     )
 
 
-def approx_distinct(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
     """Distinct values per column, estimated with HyperLogLog++ and exact for small columns.
 
-    Values are put in canonical form first (NaN one value, -0.0 equal to 0.0) and NULL counts as one
-    value when present.  Columns whose estimate is under ``exact_below`` are then counted exactly
-    by a frequency pass over just those columns, which stays cheap at any table size because each
-    executor sends at most about that many values per column.
+    Values are put in canonical form first (NaN one value, -0.0 equal to 0.0) and NULL counts as
+    one value.  One HLL++ sketch per column is built over the narrow unpivoted rows, grouped by
+    column, so the sketches cost one aggregate whatever the number of columns; with ``rsd`` 0.01 the
+    estimate is within 5% with overwhelming probability.  Columns estimated under ``exact_below``
+    are then counted exactly by a frequency pass over just those columns, which stays cheap at any
+    size because each executor sends only a few hundred values per such column.
     """
     names = list(df.columns)
     fields = [df.schema[n] for n in names]
     data = df.select([canonical(col(n), f.dataType).alias(f"c{i}") for i, (n, f) in enumerate(zip(names, fields))])
-    est = data.agg(
-        *[
-            (F.approx_count_distinct(F.col(f"c{i}"), rsd) + F.max(F.col(f"c{i}").isNull()).cast("long"))
-            .cast("long")
-            .alias(f"e{i}")
-            for i in range(len(names))
-        ]
-    ).first()
-    estimates = {i: est[f"e{i}"] for i in range(len(names))}
+    narrow, types = _narrow(data)
+    sketches = narrow.groupBy("idx").agg(F.approx_count_distinct(F.struct(*_slots(types)), rsd).alias("e"))
+    estimates = {r["idx"]: int(r["e"]) for r in sketches.collect()}
     small = [i for i, e in estimates.items() if e < exact_below]
     exact: dict[int, int] = {}
     if small:
-        narrow, types = _narrow(data.select([F.col(f"c{i}") for i in small]))
-        counts = narrow.groupBy("idx", *_slots(types)).count().groupBy("idx").count().collect()
+        few, few_types = _narrow(data.select([F.col(f"c{i}") for i in small]))
+        counts = few.groupBy("idx", *_slots(few_types)).count().groupBy("idx").count().collect()
         exact = {small[r["idx"]]: r["count"] for r in counts}
-    rows = [(names[i], int(exact.get(i, estimates[i]))) for i in range(len(names))]
+    rows = [(names[i], int(exact.get(i, estimates.get(i, 0)))) for i in range(len(names))]
     return df.sparkSession.createDataFrame(rows, "column_names string, approx_distinct bigint")
 
 

@@ -19,7 +19,7 @@ from tableferry.operators.catalog import KEY
 from tableferry.functions.types import spark_type
 from tableferry.operators.schema import base_table_columns
 from tableferry.operators.scope import DEFAULT_SCHEMA, namespaces, table_plan
-from tableferry.sources.lake import LakeTable, path_segment
+from tableferry.sources.lake import LakeTable, filesystem, path_segment
 
 OUTCOME = "table_schema string, table_name string, status string, error string"
 
@@ -31,18 +31,12 @@ class LakeCatalog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
-
     def namespace_path(self, namespace: str) -> str:
         return f"{self.root}/{path_segment(namespace)}"
 
     def create_namespace(self, namespace: str) -> bool:
         """Create the namespace when absent; True when this call created it."""
-        fs, p = self._fs(self.namespace_path(namespace))
+        fs, p = filesystem(self.spark, self.namespace_path(namespace))
         if fs.exists(p):
             return False
         fs.mkdirs(p)

@@ -64,6 +64,45 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
     return df.select([col(f.name) for f in schema.fields])
 
 
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (HDFS, object stores, local), and the path itself."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file from the driver, replacing it if present."""
+    fs, p = filesystem(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """A small metadata file's text, or None when it does not exist."""
+    fs, p = filesystem(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def folder_has_files(spark: SparkSession, path: str) -> bool:
+    fs, p = filesystem(spark, path)
+    return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = filesystem(spark, path)
+    fs.mkdirs(p)
+
+
 _SAFE = re.compile(r"^[A-Za-z0-9_\-]+$")
 
 
@@ -76,7 +115,7 @@ def path_segment(name: str) -> str:
 
 
 class LakeTable:
-    """A table in a lake folder: ``<path>/data`` holds the rows, ``<path>/_definition`` the schema."""
+    """A table in a lake folder: ``<path>/data`` holds the rows, ``<path>/_definition.json`` the schema."""
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark = spark
@@ -90,7 +129,7 @@ class LakeTable:
 
     @property
     def definition_path(self) -> str:
-        return f"{self.path}/_definition"
+        return f"{self.path}/_definition.json"
 
     def create(self, schema: T.StructType, partition_by: str | Sequence[str] | None = None) -> "LakeTable":
         """Create or replace the table, empty, with ``schema`` and partition columns."""
@@ -99,23 +138,22 @@ class LakeTable:
         if missing:
             raise ValueError(f"partition columns not in the table: {missing}")
         text = json.dumps({"schema": schema.jsonValue(), "partition_by": parts})
-        self.spark.createDataFrame([(text,)], "definition string").coalesce(1).write.mode("overwrite").text(
-            self.definition_path
-        )
+        write_text_file(self.spark, self.definition_path, text)
         self._definition = (schema, parts)
-        self.truncate()
+        if folder_has_files(self.spark, self.data_path):
+            self.truncate()
+        else:
+            make_folder(self.spark, self.data_path)
         return self
 
     def exists(self) -> bool:
-        try:
-            self.definition()
-            return True
-        except Exception:
-            return False
+        return self._definition is not None or read_text_file(self.spark, self.definition_path) is not None
 
     def definition(self) -> tuple[T.StructType, list[str]]:
         if self._definition is None:
-            text = self.spark.read.text(self.definition_path).first()[0]
+            text = read_text_file(self.spark, self.definition_path)
+            if text is None:
+                raise FileNotFoundError(f"no lake table at {self.path}")
             d = json.loads(text)
             self._definition = (T.StructType.fromJson(d["schema"]), list(d["partition_by"]))
         return self._definition
