@@ -11,6 +11,10 @@ from tableferry.sources import jdbc, lake, manifest
 from tableferry.sources.endpoints import LakeEndpoint, bigquery, snowflake
 from tableferry.workspace import work_area
 
+# Made up for these tests: a credential and an account host that must never show in errors.
+SECRET = "made-up-secret"
+ACCOUNT = "acct.example.invalid"
+
 EVENT_COLS = "event_id bigint, run_id bigint, dataset string, table_name string, seq bigint, status string"
 
 
@@ -126,8 +130,8 @@ def test_jdbc_round_trip_split_reads_keep_every_row(spark):
         F.when(F.col("id") % 5 == 0, F.lit(float("nan"))).otherwise(F.col("id") * -0.0).alias("f"),
         F.lit("naïve €").alias("s"),
     ).union(spark.range(0, 3).select(F.lit(7).cast("bigint"), F.lit(1.0), F.lit("")))
-    jdbc.write_jdbc(src, url, "T", "overwrite", "u", "made-up-secret", column_types="f VARCHAR(40)")
-    back = jdbc.read_jdbc(spark, url, "T", "u", "made-up-secret", partition_column="k", num_partitions=8, custom_schema="f DOUBLE")
+    jdbc.write_jdbc(src, url, "T", "overwrite", "u", SECRET, column_types="f VARCHAR(40)")
+    back = jdbc.read_jdbc(spark, url, "T", "u", SECRET, partition_column="k", num_partitions=8, custom_schema="f DOUBLE")
     assert back.rdd.getNumPartitions() == 8
     from tableferry.operators.reconcile import reconcile
     assert reconcile(src, back).first()["status"] == "F"
@@ -135,19 +139,19 @@ def test_jdbc_round_trip_split_reads_keep_every_row(spark):
 
 def test_jdbc_errors_do_not_show_the_secret(spark):
     with pytest.raises(RuntimeError) as e:
-        jdbc.read_jdbc(spark, "jdbc:derby:memory:nosuchdb", "T", "u", "made-up-secret")
-    assert "made-up-secret" not in str(e.value)
+        jdbc.read_jdbc(spark, "jdbc:derby:memory:nosuchdb", "T", "u", SECRET)
+    assert SECRET not in str(e.value)
 
 
 def test_warehouse_endpoints_build_connector_options(spark):
-    sf = snowflake(spark, "acct.example.invalid", "u", "made-up-secret", "DB", "WH")
-    assert sf.reader_options("FIN", "PAY") == {"sfURL": "acct.example.invalid", "sfUser": "u", "sfPassword": "made-up-secret",
+    sf = snowflake(spark, ACCOUNT, "u", SECRET, "DB", "WH")
+    assert sf.reader_options("FIN", "PAY") == {"sfURL": ACCOUNT, "sfUser": "u", "sfPassword": SECRET,
                                                "sfDatabase": "DB", "sfWarehouse": "WH", "sfSchema": "FIN", "dbtable": "PAY"}
     bq = bigquery(spark, "proj", "bucket")
     assert bq.writer_options("FIN", "PAY") == {"table": "proj:FIN.PAY", "temporaryGcsBucket": "bucket"}
     with pytest.raises(RuntimeError) as e:
         sf.read("FIN", "PAY")
-    assert "made-up-secret" not in str(e.value)
+    assert SECRET not in str(e.value)
 
 
 def test_lake_endpoint_modes(spark):
