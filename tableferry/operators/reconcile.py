@@ -53,21 +53,13 @@ def aligned(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]
     return src, tgt
 
 
-def row_multiplicities(
-    source: DataFrame, target: DataFrame, cluster_by: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per distinct row of either side, with its copies in the source and the target.
-
-    ``cluster_by`` names key columns to hash-partition on before grouping; later aggregations by
-    that key then reuse the partitioning instead of shuffling again.
-    """
+def row_multiplicities(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row per distinct row of either side, with its copies in the source and the target."""
     src, tgt = aligned(source, target)
     cols = [col(c) for c in src.columns]
     tagged = src.select(*cols, F.lit(1).cast("long").alias(SRC), F.lit(0).cast("long").alias(TGT)).unionByName(
         tgt.select(*cols, F.lit(0).cast("long").alias(SRC), F.lit(1).cast("long").alias(TGT))
     )
-    if cluster_by:
-        tagged = tagged.repartition(*[col(k) for k in cluster_by])
     return tagged.groupBy(*cols).agg(F.sum(SRC).alias(SRC), F.sum(TGT).alias(TGT))
 
 
@@ -158,12 +150,13 @@ def difference_rows(source: DataFrame, target: DataFrame) -> DataFrame:
 def key_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Business keys whose bag of rows differs between the sides, with the columns that changed.
 
-    The union is hash-partitioned on the key once; the row grouping and the per-key grouping both
-    reuse that partitioning, so the plan has a single shuffle.  ``changed_columns`` is filled
-    when each side has exactly one row for the key, listing differing columns by ascending name.
+    Rows are first grouped whole (repeated rows collapse before the shuffle), then by key with
+    partial aggregation, so a key that holds a large share of the rows is pre-aggregated on every
+    executor instead of landing whole in one task.  ``changed_columns`` is filled when each side
+    has exactly one row for the key, listing differing columns by ascending name.
     """
     names = list(source.columns)
-    m = row_multiplicities(source, target, cluster_by=[key])
+    m = row_multiplicities(source, target)
     row = F.struct(*[col(c) for c in names])
     per_key = m.groupBy(col(key)).agg(
         F.sum(SRC).cast("long").alias("source_rows"),
@@ -236,11 +229,12 @@ def sampled_estimate(
 
     Keys enter the sample independently with probability ``fraction``, so dividing the sampled
     counts by it is unbiased (Horvitz-Thompson).  The standard error uses the per-key excesses of
-    the sample: sqrt((1 - f) / f^2 * sum(m_k^2)).  The plan has one shuffle, on the key.
+    the sample: sqrt((1 - f) / f^2 * sum(m_k^2)).  Both groupings aggregate partially before their
+    shuffles, so a hot key is never gathered in one task.
     """
     src = source.where(in_sample(col(key), seed, fraction))
     tgt = target.where(in_sample(col(key), seed, fraction))
-    m = row_multiplicities(src, tgt, cluster_by=[key])
+    m = row_multiplicities(src, tgt)
     per_key = m.groupBy(col(key)).agg(
         F.sum(SRC).alias("s"),
         F.sum(TGT).alias("t"),

@@ -77,10 +77,18 @@ def test_key_differences_name_the_changed_columns(spark):
     assert got == {2: (1, 1, ["f", "s"]), 3: (1, 2, None)}
 
 
-def test_key_differences_plan_shuffles_once(spark):
+def test_key_differences_aggregate_before_each_shuffle(spark):
     s = spark.createDataFrame([(1, "a")], "k int, s string")
     plan = R.key_differences(s, s, "k")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("partial_") >= 2
+
+
+def test_a_hot_key_is_compared_whole(spark):
+    s = spark.range(0, 30000).select(F.lit(7).alias("k"), F.col("id").alias("v"))
+    t = s.where(F.col("v") != 5).union(s.where(F.col("v") == 9))
+    got = R.key_differences(s, t, "k").collect()
+    assert [(r["k"], r["source_rows"], r["target_rows"], r["changed_columns"]) for r in got] == [(7, 30000, 30000, None)]
 
 
 def test_hash_sample_is_repeatable_and_capped(spark):
