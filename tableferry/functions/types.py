@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Source type name -> target warehouse type name.  Any other name passes through unchanged.
 WAREHOUSE_RENAMES = [
@@ -85,3 +86,37 @@ def spark_type(data_type: Column, precision: Column, scale: Column) -> Column:
 def constraint_text(is_nullable: Column) -> Column:
     """'NOT NULL' for exactly 'NO', the empty string for exactly 'YES', anything else unchanged."""
     return F.when(is_nullable == "NO", F.lit("NOT NULL")).when(is_nullable == "YES", F.lit("")).otherwise(is_nullable)
+
+
+_WHOLE = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+_DIGITS = [3, 5, 10, 19]
+
+
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The type that holds every value of both types exactly, or None if neither widens to the other.
+
+    Whole numbers widen to longer ones and to decimals with room for them, float to double, and decimals to
+    decimals with as many digits on both sides of the point.  Length limits of text do not matter.
+    """
+    text = (T.StringType, T.CharType, T.VarcharType)
+    if isinstance(a, text) and isinstance(b, text):
+        return T.StringType()
+    if _shape(a) == _shape(b):
+        return a
+    for narrow, wide in ((a, b), (b, a)):
+        if narrow in _WHOLE and wide in _WHOLE and _WHOLE.index(narrow) < _WHOLE.index(wide):
+            return wide
+        if isinstance(narrow, T.FloatType) and isinstance(wide, T.DoubleType):
+            return wide
+        if isinstance(wide, T.DecimalType):
+            whole = wide.precision - wide.scale
+            if narrow in _WHOLE and whole >= _DIGITS[_WHOLE.index(narrow)]:
+                return wide
+            if isinstance(narrow, T.DecimalType) and wide.scale >= narrow.scale and whole >= narrow.precision - narrow.scale:
+                return wide
+    return None
+
+
+def _shape(kind: T.DataType) -> str:
+    """A type's text, which leaves out whether values inside it may be NULL."""
+    return kind.simpleString()

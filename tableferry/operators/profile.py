@@ -1,16 +1,14 @@
 """Column profiling: twenty facts about every column of a table.
 
-Columns of any number and type are profiled together.  Each row is first unpivoted into one narrow
-row per column - ``(idx, s0, s1, ...)``, one typed slot per distinct column type, only the column's
-own slot filled - so values keep their native types and ordering (NaN above every number, -0.0
-equal to 0.0, strings by code point, arrays element by element) without a 64-column grouping
-limit.  Two aggregates follow:
-
-* a **simple pass** - ``groupBy(idx)``: NULL/NaN counts, white-space and empty strings, non-NULL
-  counts, mean and sample standard deviation;
-* a **frequency pass** - ``groupBy(idx, slots)`` counting each value, then ``groupBy(idx)``
-  giving distinct values, extremes, how often the extremes occur, and the most and least frequent
-  values (ties to the smallest value, NULL last).
+Columns of any number and type are profiled together, in at most two aggregates:
+
+* a **simple pass** - one global aggregate over the table as it is: NULL/NaN counts, white-space and
+  empty strings, non-NULL counts, mean, sample standard deviation and extremes;
+* a **frequency pass** - each row is unpivoted into one narrow row per column, ``(idx, s0, s1, ...)``,
+  one typed slot per distinct column type, so values keep their own types and ordering (NaN above every
+  number, -0.0 equal to 0.0).  ``groupBy(idx, slots)`` counts each value, then ``groupBy(idx)`` gives
+  distinct values, how often the extremes occur, and the most and least frequent values (ties to
+  the smallest value, NULL last).
 
 Every aggregate is partial before its shuffle.  A dominant value costs one row per partition, and
 the last step handles one small row per partition and column, so no task is hot.  Values are
@@ -21,15 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.values import (
     canonical,
     col,
-    is_floating,
     is_string,
+    null_or_nan,
     number_value,
     value_text,
     whitespace_only,
@@ -40,11 +38,9 @@ from tableferry.functions.values import (
 CHUNK = 32
 
 LABELS = ["schema_name", "table_name", "column_names", "data_types"]
-SIMPLE_METRICS = ["num_rows", "num_null", "num_spaces", "num_blank", "count", "mean", "stddev"]
+SIMPLE_METRICS = ["num_rows", "num_null", "num_spaces", "num_blank", "count", "mean", "stddev", "min", "max"]
 FREQUENCY_METRICS = [
-    "min",
     "counts_min",
-    "max",
     "counts_max",
     "num_distinct",
     "most_freq_value",
@@ -108,10 +104,6 @@ def _narrow(data: DataFrame) -> tuple[DataFrame, list[T.DataType]]:
     return narrow, types
 
 
-def _any(flags: list[Column]) -> Column:
-    return F.coalesce(*flags, F.lit(False)) if flags else F.lit(False)
-
-
 def _slots(types: list[T.DataType]) -> list[Column]:
     return [F.col(f"s{k}") for k in range(len(types))]
 
@@ -123,29 +115,51 @@ def _all_null(types: list[T.DataType]) -> Column:
     return out
 
 
-def _simple_pass(narrow: DataFrame, types: list[T.DataType], wanted: set[str]) -> DataFrame:
-    """Per column: NULL/NaN, white-space and empty strings, non-NULL count, mean, sample stddev."""
-    slots = _slots(types)
-    z = _all_null(types)
-    nan = _any([F.isnan(c) for c, t in zip(slots, types) if is_floating(t)])
-    strings = [(c, t) for c, t in zip(slots, types) if is_string(t)]
-    numbers = [number_value(c, t) for c, t in zip(slots, types)]
-    numbers = [n.cast("double") for n in numbers if n is not None]
-    num = F.coalesce(*numbers) if numbers else F.lit(None).cast("double")
-    aggs = {
-        "num_rows": F.count(F.lit(1)),
-        "num_null": F.count_if(z | nan),
-        "num_spaces": F.count_if(_any([whitespace_only(c) for c, _ in strings])),
-        "num_blank": F.count_if(_any([c == F.lit("") for c, _ in strings])),
-        "count": F.count_if(~z),
-        "mean": F.avg(num),
-        "stddev": F.stddev_samp(num),
-    }
+def _pivots(data: DataFrame, kinds: list[T.DataType]) -> list:
+    """A value near each whole-number or decimal column's others, to subtract before they become doubles."""
+    whole = [i for i, t in enumerate(kinds) if isinstance(t, (T.IntegralType, T.DecimalType))]
+    if not whole:
+        return [None] * len(kinds)
+    first = data.select([F.col(f"c{i}") for i in whole]).limit(1000).agg(*[F.first(f"c{i}", True) for i in whole]).first()
+    found = dict(zip(whole, first))
+    return [found.get(i) for i in range(len(kinds))]
+
+
+def _simple_pass(data: DataFrame, kinds: list[T.DataType], wanted: set[str]) -> DataFrame:
+    """Per column, in one aggregate over the table as it is: counts, moments and extremes.
+
+    Moments of whole numbers and decimals are taken of exact differences from a value of the column, so
+    large ids lose no digits.
+    """
+    moments = wanted & {"mean", "stddev"}
+    pivots = _pivots(data, kinds) if moments else [None] * len(kinds)
     chosen = [m for m in SIMPLE_METRICS if m in wanted]
-    out = narrow.groupBy("idx").agg(
-        *[(aggs[m].cast("double") if m in ("mean", "stddev") else aggs[m].cast("long")).alias(m) for m in chosen]
-    )
-    return out.withColumnRenamed("idx", "pos")
+    aggs, rows = [], []
+    none = F.lit(None)
+    for i, (t, pivot) in enumerate(zip(kinds, pivots)):
+        c = F.col(f"c{i}")
+        number, base = None, F.lit(0.0)
+        if moments:
+            number = number_value(c, t)
+            if pivot is not None:
+                exact = t if isinstance(t, T.DecimalType) else T.DecimalType(20, 0)
+                number, base = c.cast(exact) - F.lit(pivot).cast(exact), F.lit(float(pivot))
+            number = number.cast("double") if number is not None else none.cast("double")
+        made = {
+            "num_rows": lambda: F.count(F.lit(1)),
+            "num_null": lambda: F.count_if(null_or_nan(c, t)),
+            "num_spaces": lambda: F.count_if(whitespace_only(c)) if is_string(t) else F.lit(0),
+            "num_blank": lambda: F.count_if(c == F.lit("")) if is_string(t) else F.lit(0),
+            "count": lambda: F.count(c),
+            "mean": lambda: F.avg(number) + base,
+            "stddev": lambda: F.stddev_samp(number),
+            "min": lambda: value_text(F.min(c), t),
+            "max": lambda: value_text(F.max(c), t),
+        }
+        kind = lambda m: "double" if m in ("mean", "stddev") else "string" if m in ("min", "max") else "long"
+        aggs += [made[m]().cast(kind(m)).alias(f"{m}_{i}") for m in chosen]
+        rows.append(F.struct(F.lit(i).alias("pos"), *[F.col(f"{m}_{i}").alias(m) for m in chosen]))
+    return data.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def _text(struct_col: str, types: list[T.DataType]) -> Column:
@@ -170,9 +184,7 @@ def _frequency_pass(narrow: DataFrame, types: list[T.DataType]) -> DataFrame:
     zero = F.lit(0).cast("long")
     return per.select(
         F.col("idx").alias("pos"),
-        _text("lo.v", types).alias("min"),
         F.coalesce(F.col("lo.k"), zero).alias("counts_min"),
-        _text("hi.v", types).alias("max"),
         F.coalesce(F.col("hi.k"), zero).alias("counts_max"),
         "num_distinct",
         _text("mf.v", types).alias("most_freq_value"),
@@ -204,17 +216,12 @@ def profile(
         "pos int, column_names string, data_types string",
     )
     out = labels
-    narrow, types = _narrow(data)
     zero = F.lit(0).cast("long")
     if any(m in wanted for m in SIMPLE_METRICS) and names:
-        simple = _simple_pass(narrow, types, wanted)
+        simple = _simple_pass(data, [f.dataType for f in data.schema.fields], wanted)
         out = out.join(F.broadcast(simple), "pos", "left")
-        # an empty table has no narrow rows: its counts are 0
-        for m in SIMPLE_METRICS:
-            if m in wanted and m not in ("mean", "stddev"):
-                out = out.withColumn(m, F.coalesce(F.col(m), zero))
     if any(m in wanted for m in FREQUENCY_METRICS) and names:
-        freq = _frequency_pass(narrow, types)
+        freq = _frequency_pass(*_narrow(data))
         out = out.join(F.broadcast(freq), "pos", "left")
         for m in ("counts_min", "counts_max", "num_distinct", "most_freq_value_count", "least_freq_value_count"):
             if m in wanted:
@@ -237,30 +244,21 @@ def column_list(df: DataFrame, schema_name: str | None, table_name: str | None)
     )
 
 
-def approx_distinct(df: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
-    """Distinct values per column, estimated with HyperLogLog++ and exact for small columns.
+def approx_distinct(df: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct values per column, estimated with one theta sketch of 2^``log_entries`` hashes each.
 
-    Values are put in canonical form first (NaN one value, -0.0 equal to 0.0) and NULL counts as
-    one value.  One HLL++ sketch per column is built over the narrow unpivoted rows, grouped by
-    column, so the sketches cost one aggregate whatever the number of columns; with ``rsd`` 0.01 the
-    estimate is within 5% with overwhelming probability.  Columns estimated under ``exact_below``
-    are then counted exactly by a frequency pass over just those columns, which stays cheap at any
-    size because each executor sends only a few hundred values per such column.
+    Values are put in canonical form first (NaN one value, -0.0 equal to 0.0) and NULL counts as one
+    value.  Counts below the sketch's size are exact; above it the standard error is under 1%.
     """
-    names = list(df.columns)
-    fields = [df.schema[n] for n in names]
-    data = df.select([canonical(col(n), f.dataType).alias(f"c{i}") for i, (n, f) in enumerate(zip(names, fields))])
-    narrow, types = _narrow(data)
-    sketches = narrow.groupBy("idx").agg(F.approx_count_distinct(F.struct(*_slots(types)), rsd).alias("e"))
-    estimates = {r["idx"]: int(r["e"]) for r in sketches.collect()}
-    small = [i for i, e in estimates.items() if e < exact_below]
-    exact: dict[int, int] = {}
-    if small:
-        few, few_types = _narrow(data.select([F.col(f"c{i}") for i in small]))
-        counts = few.groupBy("idx", *_slots(few_types)).count().groupBy("idx").count().collect()
-        exact = {small[r["idx"]]: r["count"] for r in counts}
-    rows = [(names[i], int(exact.get(i, estimates.get(i, 0)))) for i in range(len(names))]
-    return df.sparkSession.createDataFrame(rows, "column_names string, approx_distinct bigint")
+    names, aggs, rows = list(df.columns), [], []
+    for i, n in enumerate(names):
+        kind = df.schema[n].dataType
+        text = value_text(canonical(col(n), kind), kind)
+        # The mark keeps empty text, which sketches leave out.
+        sketch = F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), text), log_entries))
+        aggs.append((F.coalesce(sketch, F.lit(0)) + F.coalesce(F.max(col(n).isNull().cast("int")), F.lit(0))).cast("long").alias(f"d{i}"))
+        rows.append(F.struct(F.lit(n).alias("column_names"), F.col(f"d{i}").alias("approx_distinct")))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 COMPARED = [
@@ -310,52 +308,38 @@ def compare_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
     return both.select("column_names", "metric", "source_value", "target_value").unionByName(present)
 
 
-def suggest_partition_column(profile_df: DataFrame, max_partitions: int = 10_000) -> DataFrame:
+def suggest_partition_column(profile_df: DataFrame) -> DataFrame:
     """Rank the columns of a profile as partition columns for a lake copy and choose the best.
 
-    A good partition column is a date (or a timestamp, partitioned by its date), or a text, integer
-    or boolean column with between 2 and ``max_partitions`` distinct values, few NULLs and no single
-    value holding most of the rows.  Dates and timestamps rank first because readers filter on them;
-    among the rest, more even and more selective columns rank higher.  The top eligible column is
-    marked ``chosen``; when none is eligible, no row is chosen and the copy stays unpartitioned.
+    Dates rank first because readers filter on them, and a timestamp is used by its date; ``partition_by``
+    says so.  Text, whole-number and boolean columns follow.  They rank higher the more evenly their values
+    spread and the more rows each value has.  Columns with over a tenth of NULLs, a single value, or one value
+    in most rows are not eligible.  The best eligible column is ``chosen``; there may be none.
     """
     n = F.greatest(F.col("num_rows"), F.lit(1))
-    temporal = F.col("data_types").isin("date", "timestamp", "timestamp_ntz")
+    stamp = F.col("data_types").isin("timestamp", "timestamp_ntz")
+    temporal = stamp | (F.col("data_types") == "date")
     discrete = F.col("data_types").isin("string", "int", "bigint", "smallint", "tinyint", "boolean")
-    null_share = F.col("num_null") / n
-    top_share = F.col("most_freq_value_count") / n
-    eligible_discrete = (
-        discrete
-        & (F.col("num_distinct") >= 2)
-        & (F.col("num_distinct") <= max_partitions)
-        & (null_share <= 0.1)
-        & (top_share <= 0.5)
-    )
-    eligible_temporal = temporal & (null_share <= 0.1) & (F.col("num_distinct") >= 2)
+    null_share, top_share = F.col("num_null") / n, F.col("most_freq_value_count") / n
     reason = (
-        F.when(eligible_temporal, F.lit("date column: readers prune by it"))
-        .when(eligible_discrete, F.lit("few evenly spread values"))
-        .when(~(temporal | discrete), F.lit("type unsuited to partitioning"))
-        .when(null_share > 0.1, F.lit("too many NULLs"))
-        .when(F.col("num_distinct") < 2, F.lit("a single value"))
-        .when(F.col("num_distinct") > max_partitions, F.lit("too many distinct values"))
-        .otherwise(F.lit("one value holds most rows"))
-    )
-    score = (
-        F.when(eligible_temporal, F.lit(2.0) - null_share)
-        .when(eligible_discrete, F.lit(1.0) - top_share)
-        .otherwise(F.lit(None).cast("double"))
+        F.when(~(temporal | discrete), "type unsuited to partitioning")
+        .when(null_share > 0.1, "too many NULLs")
+        .when(F.col("num_distinct") < 2, "a single value")
+        .when(discrete & (top_share > 0.5), "one value holds most rows")
     )
+    spread = (1 - top_share) * (1 - F.col("num_distinct") / n)
+    score = F.when(reason.isNull(), F.when(temporal, 3 - null_share - F.when(stamp, 1).otherwise(0)).otherwise(spread))
     scored = profile_df.select(
         "column_names",
         "data_types",
         "num_distinct",
         null_share.alias("null_share"),
         top_share.alias("top_value_share"),
-        (eligible_temporal | eligible_discrete).alias("eligible"),
-        reason.alias("reason"),
+        F.when(stamp, F.concat(F.lit("to_date("), "column_names", F.lit(")"))).otherwise(F.col("column_names")).alias("partition_by"),
+        reason.isNull().alias("eligible"),
+        F.coalesce(reason, F.when(temporal, "readers prune by date").otherwise("evenly spread values")).alias("reason"),
         score.alias("score"),
     )
-    best = scored.where("eligible").agg(F.max(F.struct("score", F.col("column_names"))).alias("b")).first()
-    chosen_name = best["b"]["column_names"] if best and best["b"] else None
-    return scored.withColumn("chosen", F.coalesce(F.col("column_names") == F.lit(chosen_name), F.lit(False)))
+    # One row per column: the window is as small as the profile.
+    place = F.row_number().over(Window.orderBy(F.desc_nulls_last("score"), "column_names"))
+    return scored.withColumn("chosen", F.col("eligible") & (place == 1))

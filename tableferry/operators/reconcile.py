@@ -21,12 +21,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableferry.functions.sampling import HASH_BUCKETS, in_sample, key_hash
+from tableferry.functions.sampling import in_sample
+from tableferry.functions.types import common_type
 from tableferry.functions.values import canonical, col
 
 SRC = "__tf_src_copies"
 TGT = "__tf_tgt_copies"
+SIDE = "__tf_side"
 
 SUMMARY_COLUMNS = [
     "source_count",
@@ -38,25 +41,59 @@ SUMMARY_COLUMNS = [
 ]
 
 
+def comparable(source: DataFrame, target: DataFrame) -> bool:
+    """Whether both sides have the same columns, in types that hold each other's values exactly."""
+    return set(source.columns) == set(target.columns) and all(
+        common_type(source.schema[c].dataType, target.schema[c].dataType) is not None for c in source.columns
+    )
+
+
 def aligned(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with the source's columns, in the source's order, taken by name.
 
     A partitioned lake copy puts its partition columns last; pairing by name makes that harmless.
-    Maps and semi-structured values are put in canonical form so that they can be grouped.
+    Maps and semi-structured values are put in canonical form so that they can be grouped.  Types that
+    differ are widened where that is exact.  Where it is not, both sides are compared as text.
     """
     missing = [c for c in source.columns if c not in target.columns]
     if missing:
         raise ValueError(f"target lacks source columns: {missing}")
-    names = source.columns
-    src = source.select([canonical(col(n), source.schema[n].dataType).alias(n) for n in names])
-    tgt = target.select([canonical(col(n), target.schema[n].dataType).alias(n) for n in names])
-    return src, tgt
+
+    def side(df: DataFrame) -> DataFrame:
+        out = []
+        for n in source.columns:
+            own, a, b = df.schema[n].dataType, source.schema[n].dataType, target.schema[n].dataType
+            value = canonical(col(n), own)
+            if a != b:
+                shared = common_type(a, b)
+                if shared is None:
+                    value = value.cast("string")
+                elif own != shared and isinstance(shared, T.AtomicType):
+                    value = value.cast(shared)
+            out.append(value.alias(n))
+        return df.select(out)
+
+    return side(source), side(target)
+
+
+def _restored(source: DataFrame, name: str, keep_wide: bool = False) -> Column:
+    """A compared column in the source's own type; with ``keep_wide``, only maps are put back."""
+    kind = source.schema[name].dataType
+    if isinstance(kind, T.MapType):
+        return F.map_from_entries(col(name)).alias(name)
+    if keep_wide or not isinstance(kind, T.AtomicType):
+        return col(name)
+    return col(name).cast(kind).alias(name)
 
 
 def row_multiplicities(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row per distinct row of either side, with its copies in the source and the target."""
     src, tgt = aligned(source, target)
     cols = [col(c) for c in src.columns]
+    # Sides in types that cannot hold each other's values have no row in common, whatever its text.
+    if not comparable(source, target):
+        src, tgt = src.withColumn(SIDE, F.lit("source")), tgt.withColumn(SIDE, F.lit("target"))
+        cols.append(F.col(SIDE))
     tagged = src.select(*cols, F.lit(1).cast("long").alias(SRC), F.lit(0).cast("long").alias(TGT)).unionByName(
         tgt.select(*cols, F.lit(0).cast("long").alias(SRC), F.lit(1).cast("long").alias(TGT))
     )
@@ -74,8 +111,8 @@ def _summary(m: DataFrame) -> DataFrame:
     )
 
 
-def _status(missing: Column, extra: Column) -> Column:
-    return F.when((missing == 0) & (extra == 0), F.lit("F")).otherwise(F.lit("E"))
+def _status(intact: Column) -> Column:
+    return F.when(intact, F.lit("F")).otherwise(F.lit("E"))
 
 
 def _one_way_status(source_count: Column, target_count: Column, unmatched: Column) -> Column:
@@ -85,7 +122,8 @@ def _one_way_status(source_count: Column, target_count: Column, unmatched: Colum
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     """One summary row: counts, one-way unmatched rows, missing and extra rows, and the verdict."""
     summary = _summary(row_multiplicities(source, target))
-    return summary.withColumn("status", _status(F.col("missing_rows"), F.col("extra_rows")))
+    intact = (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0) & F.lit(comparable(source, target))
+    return summary.withColumn("status", _status(intact))
 
 
 def verdicts(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -96,7 +134,7 @@ def verdicts(source: DataFrame, target: DataFrame) -> DataFrame:
     """
     summary = _summary(row_multiplicities(source, target))
     return summary.select(
-        _status(F.col("missing_rows"), F.col("extra_rows")).alias("status"),
+        _status((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0) & F.lit(comparable(source, target))).alias("status"),
         _one_way_status(F.col("source_count"), F.col("target_count"), F.col("total_unmatched_rows")).alias(
             "one_way_status"
         ),
@@ -125,7 +163,7 @@ def compare_counts(source: DataFrame, target: DataFrame, label: str | None = Non
 def unmatched_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """Distinct source rows with no equal target row, in the source's columns (SQL EXCEPT DISTINCT)."""
     m = row_multiplicities(source, target)
-    return m.where((F.col(SRC) > 0) & (F.col(TGT) == 0)).select([col(c) for c in source.columns])
+    return m.where((F.col(SRC) > 0) & (F.col(TGT) == 0)).select([_restored(source, c) for c in source.columns])
 
 
 def unmatched_count(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -141,7 +179,7 @@ def difference_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """
     m = row_multiplicities(source, target).where(F.col(SRC) != F.col(TGT))
     return m.select(
-        *[col(c) for c in source.columns],
+        *[_restored(source, c, keep_wide=True) for c in source.columns],
         F.when(F.col(SRC) > F.col(TGT), F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
         F.abs(F.col(SRC) - F.col(TGT)).cast("long").alias("copies"),
     )
@@ -152,18 +190,18 @@ def key_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame
 
     Rows are first grouped whole (repeated rows collapse before the shuffle), then by key with
     partial aggregation, so a key that holds a large share of the rows is pre-aggregated on every
-    executor instead of landing whole in one task.  ``changed_columns`` is filled when each side
+    executor instead of landing whole in one task.  Only rows whose copies differ are carried along.  ``changed_columns`` is filled when each side
     has exactly one row for the key, listing differing columns by ascending name.
     """
     names = list(source.columns)
     m = row_multiplicities(source, target)
-    row = F.struct(*[col(c) for c in names])
+    row, differs = F.struct(*[col(c) for c in names]), F.col(SRC) != F.col(TGT)
     per_key = m.groupBy(col(key)).agg(
         F.sum(SRC).cast("long").alias("source_rows"),
         F.sum(TGT).cast("long").alias("target_rows"),
         F.max(F.col(SRC) != F.col(TGT)).alias("_differs"),
-        F.max_by(row, F.col(SRC)).alias("_src"),
-        F.max_by(row, F.col(TGT)).alias("_tgt"),
+        F.max_by(F.when(differs, row), F.when(differs, F.col(SRC))).alias("_src"),
+        F.max_by(F.when(differs, row), F.when(differs, F.col(TGT))).alias("_tgt"),
     )
     changed = F.filter(
         F.array(*[F.when(~F.col("_src")[c].eqNullSafe(F.col("_tgt")[c]), F.lit(c)) for c in sorted(names)]),
@@ -178,48 +216,20 @@ def key_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame
     )
 
 
-def hash_sample(
-    df: DataFrame, key: str, seed: int = 123, fraction: float = 0.1, cap: int | None = 100_000
-) -> DataFrame:
-    """A repeatable sample: rows whose key hash falls in ``fraction`` of the buckets, at most ``cap``.
+def hash_sample(df: DataFrame, key: str, seed: int = 123, fraction: float = 0.1) -> DataFrame:
+    """A repeatable sample: all rows whose key hash falls in ``fraction`` of the buckets.
 
     The hash depends only on the key, so every copy of a table yields the same sample and repeated
-    rows are chosen together.  When more than ``cap`` rows qualify, the rows with the smallest
-    (hash, key) are kept: a histogram of the hash's top bits (at most 65,536 counts) finds the
-    cut-off bucket, every row below it is kept whole, and only that one bucket is sorted.
+    rows are chosen together.
     """
-    h = "__tf_hash"
-    picked = df.where(in_sample(col(key), seed, fraction))
-    if cap is None:
-        return picked
-    hashed = picked.withColumn(h, key_hash(col(key), seed))
-    buckets = hashed.groupBy(F.shiftright(F.col(h), 16).alias("b")).count().orderBy("b").collect()
-    total = sum(r["count"] for r in buckets)
-    if total <= cap:
-        return picked
-    kept, cut = 0, None
-    for r in buckets:
-        if kept + r["count"] > cap:
-            cut = r["b"]
-            break
-        kept += r["count"]
-    below = hashed.where(F.shiftright(F.col(h), 16) < cut)
-    edge = (
-        hashed.where(F.shiftright(F.col(h), 16) == cut)
-        .orderBy(F.col(h), col(key))
-        .limit(cap - kept)
-    )
-    return below.unionByName(edge).drop(h)
+    return df.where(in_sample(col(key), seed, fraction))
 
 
 def sampled_unmatched_rows(
-    source: DataFrame, target: DataFrame, key: str, seed: int = 123, fraction: float = 0.1,
-    cap: int | None = 100_000,
+    source: DataFrame, target: DataFrame, key: str, seed: int = 123, fraction: float = 0.1
 ) -> DataFrame:
-    """Sampled source rows (capped) with no equal row in the target sample drawn by the same hash."""
-    return unmatched_rows(
-        hash_sample(source, key, seed, fraction, cap), hash_sample(target, key, seed, fraction, None)
-    )
+    """Sampled source rows with no equal row in the target sample drawn by the same hash."""
+    return unmatched_rows(hash_sample(source, key, seed, fraction), hash_sample(target, key, seed, fraction))
 
 
 def sampled_estimate(
@@ -241,7 +251,7 @@ def sampled_estimate(
         F.sum(F.greatest(F.col(SRC) - F.col(TGT), F.lit(0))).alias("miss"),
         F.sum(F.greatest(F.col(TGT) - F.col(SRC), F.lit(0))).alias("extra"),
     )
-    f = float(round(fraction * HASH_BUCKETS)) / HASH_BUCKETS
+    f = float(fraction)
     agg = per_key.agg(
         F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("sampled_source_rows"),
         F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("sampled_target_rows"),
@@ -275,8 +285,14 @@ def reconcile_many(pairs: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFra
 
 
 def not_null_violations(df: DataFrame, not_null_columns: Sequence[str]) -> DataFrame:
-    """NULL counts of columns the source declares NOT NULL, in one pass over the copy."""
-    present = [c for c in not_null_columns if c in df.columns]
+    """NULL counts of columns the source declares NOT NULL, in one pass over the copy.
+
+    A declared column that the copy lacks is an error.
+    """
+    missing = [c for c in not_null_columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"the copy lacks NOT NULL columns: {missing}")
+    present = list(not_null_columns)
     counts = df.agg(*[F.count_if(col(c).isNull()).cast("long").alias(f"n{i}") for i, c in enumerate(present)])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_rows")) for i, c in enumerate(present)])
     return counts.select(F.inline(rows)).withColumn("violated", F.col("null_rows") > 0)

@@ -232,7 +232,7 @@ def recon_key_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recon_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     src, _ = _payments(spark, tables_dir)
-    return reconcile.hash_sample(src, PAYMENTS_KEY, seed=123, fraction=0.1, cap=100_000)
+    return reconcile.hash_sample(src, PAYMENTS_KEY, seed=123, fraction=0.1)
 
 
 def recon_sampled_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

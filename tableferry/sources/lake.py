@@ -13,7 +13,6 @@ their declared types ('007' stays text, a date stays a date).
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 from collections.abc import Sequence
@@ -103,15 +102,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-_SAFE = re.compile(r"^[A-Za-z0-9_\-]+$")
+#: Characters that paths or their patterns give a meaning, and the percent sign that escapes them.
+_FORBIDDEN = re.compile(r"[/\\\\:%*?{}\[\]\x00-\x1f\x7f]|^\.+$|^$")
 
 
 def path_segment(name: str) -> str:
-    """A folder name for a schema or table name; unusual names get a readable, unique form."""
-    if _SAFE.match(name):
-        return name
-    readable = re.sub(r"[^A-Za-z0-9_\-]+", "_", name).strip("_")[:60] or "x"
-    return f"{readable}-{hashlib.sha1(name.encode('utf-8')).hexdigest()[:10]}"
+    """A folder name for a schema or table name: the name itself, with what paths forbid as %XX.
+
+    An empty name becomes ``%``, which no other name does.
+    """
+    return _FORBIDDEN.sub(lambda m: "".join(f"%{ord(c):02X}" for c in m[0]) or "%", name)
 
 
 class LakeTable:

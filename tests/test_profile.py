@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,26 @@ def test_compare_profiles_lists_differences(spark):
     assert got[("i", "max")] == ("2", "3")
     assert got[("s", "present")] == ("true", "false") and got[("t", "present")] == ("false", "true")
     assert P.compare_profiles(a, a).count() == 0
+
+
+def test_large_ids_keep_their_deviation_and_every_nan_counts(spark):
+    ids = [5_000_000_000_000 + 3 * i for i in range(1000)]
+    nan = float("nan")
+    df = spark.createDataFrame([(i, 1.0, nan if i % 2 else None) for i in ids], "id long, f float, d double")
+    got = {r["column_names"]: r for r in P.profile(df).collect()}
+    assert math.isclose(got["id"]["stddev"], statistics.stdev(range(0, 3000, 3)), rel_tol=1e-9)
+    assert math.isclose(got["id"]["mean"], statistics.fmean(ids), rel_tol=1e-12)
+    assert (got["f"]["num_null"], got["d"]["num_null"]) == (0, 1000)
+
+
+def test_approximate_distinct_counts(spark):
+    df = spark.range(40000).selectExpr("id", "id % 97 as few", "if(id % 3 = 0, null, '') as text")
+    got = {r[0]: r[1] for r in P.approx_distinct(df).collect()}
+    assert got["few"] == 97 and got["text"] == 2 and abs(got["id"] / 40000 - 1) < 0.04
+
+
+def test_partition_suggestion_prefers_dates(spark):
+    df = spark.range(300).selectExpr("id", "date_add(date'2024-01-01', cast(id % 9 as int)) as day", "timestamp_seconds(id) as at", "id % 5 as part")
+    got = {r["column_names"]: r for r in P.suggest_partition_column(P.profile(df)).collect()}
+    assert [c for c, r in got.items() if r["chosen"]] == ["day"]
+    assert got["at"]["partition_by"] == "to_date(at)" and got["part"]["score"] > got["id"]["score"]

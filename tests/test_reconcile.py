@@ -1,7 +1,9 @@
 """Reconciliation laws on small tables built here, odd rows included."""
 
+import hashlib
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tableferry.operators import reconcile as R
@@ -91,16 +93,39 @@ def test_a_hot_key_is_compared_whole(spark):
     assert [(r["k"], r["source_rows"], r["target_rows"], r["changed_columns"]) for r in got] == [(7, 30000, 30000, None)]
 
 
-def test_hash_sample_is_repeatable_and_capped(spark):
+def test_hash_sample_is_repeatable_and_whole(spark):
     df = spark.range(0, 20000).withColumnRenamed("id", "k").withColumn("v", F.col("k") % 7)
     a = {r["k"] for r in R.hash_sample(df, "k").collect()}
     b = {r["k"] for r in R.hash_sample(df.repartition(5).orderBy(F.rand(1)), "k").collect()}
-    assert a == b and 1700 < len(a) < 2300
-    capped = R.hash_sample(df, "k", cap=100).collect()
-    assert len(capped) == 100
-    h = lambda k: int(__import__("hashlib").md5(f"123:{k}".encode()).hexdigest()[:8], 16)
-    chosen = sorted((h(k), k) for k in a)[:100]
-    assert sorted((h(r["k"]), r["k"]) for r in capped) == chosen
+    h = lambda k: int(hashlib.md5(f"123:{k}".encode()).hexdigest()[:8], 16)
+    assert a == b == {k for k in range(20000) if h(k) % 10000 < 1000}
+
+
+def test_samples_hold_null_keys_and_tiny_fractions(spark):
+    nulls = spark.range(0, 1000).select(F.lit(None).cast("long").alias("k"))
+    assert R.hash_sample(nulls, "k", fraction=1.0).count() == 1000
+    df = spark.range(0, 2_000_000).withColumnRenamed("id", "k")
+    assert 10 < R.hash_sample(df, "k", fraction=0.00002).count() < 90
+    assert R.sampled_estimate(df.limit(10), df.limit(10), "k", fraction=0.00001).count() == 1
+
+
+@pytest.mark.parametrize(
+    "source, target, status",
+    [
+        ("9007199254740993L as k", "9007199254740992D as k", "E"),
+        ("'7' as k", "7 as k", "E"),
+        ("date'2024-01-01' as k", "timestamp'2024-01-01' as k", "E"),
+        ("1 as k", "1 as k, 2 as more", "E"),
+        ("1 as k", "1L as k", "F"),
+        ("1.5BD as k", "cast(1.5 as decimal(20,4)) as k", "F"),
+        ("map('b', 1, 'a', 2) as k", "map('a', 2, 'b', 1) as k", "F"),
+    ],
+)
+def test_verdict_looks_at_types_first(spark, source, target, status):
+    s, t = (spark.range(1).selectExpr(x) if "," not in x or "more" not in x else spark.range(1).selectExpr(*x.split(", ")) for x in (source, target))
+    assert one(R.reconcile(s, t))["status"] == status
+    assert one(R.reconcile(s.limit(0), t.limit(0)))["status"] == status
+    assert R.unmatched_rows(s, t).dtypes == s.dtypes and R.unmatched_rows(s, t).count() == int(status == "E")
 
 
 def test_sampled_diff_is_empty_for_an_unchanged_reordered_copy(spark):
@@ -119,5 +144,7 @@ def test_sampled_estimate_scales_the_sample(spark):
 
 def test_not_null_violations_count_only_nulls(spark):
     df = spark.createDataFrame([(None, "", float("nan")), ("a", " ", None)], "a string, b string, c double")
-    got = {r["column_name"]: (r["null_rows"], r["violated"]) for r in R.not_null_violations(df, ["a", "b", "c", "zz"]).collect()}
+    got = {r["column_name"]: (r["null_rows"], r["violated"]) for r in R.not_null_violations(df, ["a", "b", "c"]).collect()}
     assert got == {"a": (1, True), "b": (0, False), "c": (1, True)}
+    with pytest.raises(ValueError):
+        R.not_null_violations(df, ["zz"])
