@@ -5,13 +5,16 @@ sets are, and documents that agree on all minima of a band are candidates.  Equa
 Candidates are checked by their signatures and confirmed on their full sets, and the confirmed links are
 followed to connected components by alternating large-star and small-star steps.
 
-Within a band's bucket each document is compared with the bucket's smallest one.  Documents that these links
-leave in different components are then compared with each other, so buckets are never turned into all pairs.
+Within a band's bucket each document is compared with the bucket's smallest one.  Buckets that share documents
+form a cluster.  Where those links leave a cluster in several components, the documents outside its largest
+component are compared with all of the cluster, in blocks that count shared shingles through an index of the
+block.  A block reports one link to each component, so no bucket is ever turned into all pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,9 @@ HASHES, BAND = 128, 4
 #: so kept (standard deviation 4.8); pairs that agree on fewer than ``LEAST_AGREEING`` are not confirmed.
 PLANES, LEAST_AGREEING = 4, 76
 
+#: Documents outside the largest component, and documents they are compared with, in one block.
+ASKED, HELD = 256, 2048
+
 _rng = np.random.default_rng(20250101)
 _FACTORS = _rng.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _rng.integers(0, 2**63, HASHES, dtype=np.uint64)
@@ -106,30 +112,83 @@ def _agreeing(a: str, b: str) -> Column:
     return F.lit(HASHES) - differ
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose documents share enough of their full shingle sets."""
-    spark = docs.sparkSession
-    pairs = materialize(pairs.distinct(), spark, "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = docs.select("doc_id", "text").join(broadcast_if_small(materialize(ids, spark, "candidates")), "doc_id", "left_semi")
+def _shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the full set of ``shingles`` of the documents in ``ids`` (column ``doc_id``)."""
+    wanted = docs.select("doc_id", "text").join(broadcast_if_small(materialize(ids, docs.sparkSession, "candidates")), "doc_id", "left_semi")
 
     def convert(column: pa.Array) -> list[pa.Array]:
         sets = _sets([(t or "").encode() for t in column.to_pylist()])
         offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
 
-    sets = materialize(with_columns(wanted, "text", {"shingles": "array<long>"}, convert, 200).drop("text"), spark, "shingle-sets")
+    sets = with_columns(wanted, "text", {"shingles": "array<long>"}, convert, 200).drop("text")
+    return materialize(sets, docs.sparkSession, "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose documents share enough of their full shingle sets."""
+    pairs = materialize(pairs.distinct(), docs.sparkSession, "candidate-pairs")
+    sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - both
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= LIKENESS * either).select("a", "b").distinct()
 
 
+def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the ``asked`` and the other documents of a block that lie in different components."""
+    asked, held = rows[rows["asked"]], rows[~rows["asked"]]
+    out = set()
+    if len(asked) and len(held):
+        sizes = asked["shingles"].map(len).to_numpy()
+        index = np.concatenate(asked["shingles"].to_list())
+        order = np.argsort(index, kind="stable")
+        index, of = index[order], np.repeat(np.arange(len(asked)), sizes)[order]
+        ids, own = asked["id"].to_numpy(), asked["component"].to_numpy()
+        for other, component, shingles in zip(held["id"], held["component"], held["shingles"]):
+            first, last = np.searchsorted(index, shingles), np.searchsorted(index, shingles, side="right")
+            n = last - first
+            places = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            both = np.bincount(of[places], minlength=len(asked))
+            near = 100 * both >= LIKENESS * (sizes + len(shingles) - both)
+            out.update((i, component) for i in ids[near & (own != component)].tolist())
+    return pd.DataFrame(list(out), columns=["a", "b"]).astype("int64")
+
+
+def _links_across(buckets: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (document, component) between the components that ``links`` leave in a cluster of ``buckets``."""
+    spark = docs.sparkSession
+    cluster = components(buckets.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    cluster = cluster.select("id", F.col("component").alias("cluster"))
+    placed = (
+        buckets.select("id").distinct().join(cluster, "id", "left").join(components(links), "id", "left")
+        .select("id", F.coalesce("cluster", "id").alias("cluster"), F.coalesce("component", "id").alias("component"))
+    )
+    placed = materialize(placed, spark, "clusters")
+    mixed = (
+        placed.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+        .groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+        .where("n > main.n")
+        .select("cluster", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / ASKED).alias("blocks"), F.ceil(F.col("n") / HELD).alias("parts"))
+    )
+    placed = materialize(placed.join(mixed, "cluster"), spark, "mixed-clusters")
+    sets = _shingle_sets(placed.select(F.col("id").alias("doc_id")), docs).select(F.col("doc_id").alias("id"), "shingles")
+    placed = placed.join(sets, "id")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    columns = ["cluster", "block", "part", "id", "component", "shingles", "asked"]
+    asked = placed.where("component <> main").withColumn("block", own("blocks")).withColumn("part", every("parts")).withColumn("asked", F.lit(True))
+    held = placed.withColumn("part", own("parts")).withColumn("block", every("blocks")).withColumn("asked", F.lit(False))
+    blocks = asked.select(columns).union(held.select(columns)).groupBy("cluster", "block", "part")
+    return blocks.applyInPandas(_block_links, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and the smallest id that its links (``a``, ``b``) reach, for all linked ids but the smallest."""
     spark = links.sparkSession
     state = None
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    edges = materialize(edges, spark, "edges")
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -166,15 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirmed(pairs.join(bits("a"), "a").join(bits("b"), "b").where(near).select("a", "b"), docs)
     links = materialize(links, spark, "links")
 
-    group = components(links)
-    placed = buckets.join(group, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
-    placed = materialize(placed.join(mixed.select("band", "main"), "band").join(alike.select("id", "bits"), "id"), spark, "mixed-buckets")
-    side = lambda df, x: df.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "bits")))
-    apart = side(placed.where("component <> main"), "a").join(side(placed, "b"), "band").where(F.col("component_a") != F.col("component_b"))
-    pairs = apart.where(near).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-    links = links.union(_confirmed(pairs, docs))
-
+    links = links.union(_links_across(buckets, links, docs))
     copies = signed.where("n_shingles > 0 and doc_id is not null").join(alike.select("n_shingles", "sums", "id"), ["n_shingles", "sums"])
     links = links.union(copies.where("doc_id <> id").select("id", "doc_id"))
     group = components(links).select(F.col("id").alias("doc_id"), "component")
