@@ -1,7 +1,7 @@
 """BPE encoding and decoding with the vocabulary and merges of a tokenizer file.
 
-A word's part boundaries and the ranks of its adjacent pairs lie in two short arrays.  The lowest rank
-is found by a scan, its boundary deleted and the ranks beside it refreshed, until no pair can merge.
+A word's parts and the ranks of its adjacent pairs lie in two short arrays.  The lowest rank is found by
+a scan, the boundary between its parts deleted and the ranks beside it refreshed, until no pair can merge.
 Texts are split at white space first, which no token crosses, and recent pieces are remembered.
 """
 
@@ -11,6 +11,7 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -47,62 +48,66 @@ class Bpe:
         spec = json.loads(spec)
         model = spec["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): r for r, m in enumerate(model["merges"])}
-        self.word_end = model["end_of_word_suffix"]
+        self.ranks: dict[int, int] = {}
+        self.joined: list[int] = []
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge if isinstance(merge, list) else merge.split(" ")
+            self.ranks[self.vocabulary[left] << 32 | self.vocabulary[right]] = rank
+            self.joined.append(self.vocabulary[left + right])
+        characters, end = byte_characters(), model["end_of_word_suffix"]
+        self.bytes = [self.vocabulary[c] for c in characters]
+        self.last_bytes = [self.vocabulary[c + end] for c in characters]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words = regex.compile(split["pattern"]["Regex"])
-        self._characters = byte_characters()
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Merge adjacent symbols, the lowest rank first and the leftmost of equals."""
-        if len(symbols) > SCANNED_PARTS:
-            return self._merge_long(symbols)
-        text, ranks = "".join(symbols), self.ranks
-        bounds = [0]
-        for s in symbols:
-            bounds.append(bounds[-1] + len(s))
-        pairs = [ranks.get(pair, NO_RANK) for pair in zip(symbols, symbols[1:])]
-        while pairs and (lowest := min(pairs)) < NO_RANK:
-            i = pairs.index(lowest)
-            del bounds[i + 1], pairs[i]
-            part = text[bounds[i] : bounds[i + 1]]
+    def merge(self, parts: list[int]) -> list[int]:
+        """Merge adjacent parts (token ids), the lowest rank first and the leftmost of equals."""
+        if len(parts) > SCANNED_PARTS:
+            return self._merge_long(parts)
+        rank = self.ranks.get
+        ranks = [rank(a << 32 | b, NO_RANK) for a, b in zip(parts, parts[1:])]
+        while ranks and (lowest := min(ranks)) < NO_RANK:
+            i = ranks.index(lowest)
+            parts[i] = part = self.joined[lowest]
+            del parts[i + 1], ranks[i]
             if i:
-                pairs[i - 1] = ranks.get((text[bounds[i - 1] : bounds[i]], part), NO_RANK)
-            if i < len(pairs):
-                pairs[i] = ranks.get((part, text[bounds[i + 1] : bounds[i + 2]]), NO_RANK)
-        return [text[a:b] for a, b in zip(bounds, bounds[1:])]
+                ranks[i - 1] = rank(parts[i - 1] << 32 | part, NO_RANK)
+            if i < len(ranks):
+                ranks[i] = rank(part << 32 | parts[i + 1], NO_RANK)
+        return parts
 
-    def _merge_long(self, symbols: list[str]) -> list[str]:
-        parts, n = list(symbols), len(symbols)
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        parts, n = [*parts, -1], len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = [(r, i, *pair) for i, pair in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(pair)) is not None]
+        heap = [(r, i) for i in range(n - 1) if (r := self.ranks.get(parts[i] << 32 | parts[i + 1])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, a, b = heapq.heappop(heap)
+            rank, i = heapq.heappop(heap)
             j = after[i]
-            if parts[i] != a or j >= n or parts[j] != b:
+            if parts[i] < 0 or parts[j] < 0 or self.ranks.get(parts[i] << 32 | parts[j]) != rank:
                 continue
-            parts[i], parts[j] = a + b, None
+            parts[i], parts[j] = self.joined[rank], -1
             after[i] = after[j]
             if after[i] < n:
                 before[after[i]] = i
             for k in (before[i], i):
-                if k >= 0 and after[k] < n and (r := self.ranks.get((parts[k], parts[after[k]]))) is not None:
-                    heapq.heappush(heap, (r, k, parts[k], parts[after[k]]))
-        return [p for p in parts if p is not None]
+                if k >= 0 and after[k] < n and (r := self.ranks.get(parts[k] << 32 | parts[after[k]])) is not None:
+                    heapq.heappush(heap, (r, k))
+        return [p for p in parts if p >= 0]
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids = []
+        ids = array("i")
         for word in self._words.findall(piece):
-            symbols = [self._characters[b] for b in word.encode()]
-            symbols[-1] += self.word_end
-            ids += [self.vocabulary[s] for s in self.merge(symbols)]
-        return np.array(ids, np.int32).tobytes()
+            data = word.encode()
+            parts = [self.bytes[b] for b in data]
+            parts[-1] = self.last_bytes[data[-1]]
+            ids.extend(self.merge(parts))
+        return ids.tobytes()
 
     def _piece(self, piece: str) -> bytes:
         ids = self._older.get(piece)

@@ -67,13 +67,13 @@ def test_bpe_matches_the_tokenizers_library(spark, reference):
         assert row.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
-def test_long_words_merge_like_short_ones(monkeypatch):
+def test_long_words_merge_like_short_ones():
     with open(bpe.tokenizer_path(), encoding="utf-8") as f:
         coder = bpe.Bpe(f.read())
     rng = random.Random(3)
     for _ in range(300):
-        symbols = rng.choices("aeinrst", k=rng.randint(1, 150))
-        assert coder.merge(symbols) == coder._merge_long(symbols)
+        parts = [coder.vocabulary[c] for c in rng.choices("aeinrst", k=rng.randint(1, 150))]
+        assert coder._merge_long(parts) == coder.merge(list(parts))
 
 
 @pytest.mark.parametrize(
