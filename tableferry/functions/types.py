@@ -44,16 +44,6 @@ DEFAULT_PRECISION = 38
 DEFAULT_SCALE = 9
 
 
-def rename_rules(spark: SparkSession) -> DataFrame:
-    """The warehouse renames as a two-column table (data_type, target_type)."""
-    return spark.createDataFrame(WAREHOUSE_RENAMES, "data_type string, target_type string")
-
-
-def spark_type_rules(spark: SparkSession) -> DataFrame:
-    """The Spark type rules as a two-column table (data_type, spark_base)."""
-    return spark.createDataFrame(SPARK_TYPES, "data_type string, spark_base string")
-
-
 def warehouse_type(data_type: Column) -> Column:
     """The target warehouse type for a source type name, as one CASE expression."""
     out = None

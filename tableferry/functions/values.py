@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 # ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed.
 WHITESPACE_CLASS = "[ \\t\\n\\r\\x0B\\f]"
-WHITESPACE_ONLY = f"^{WHITESPACE_CLASS}+$"
 # A decimal number written as text: optional sign, digits, optional fraction and exponent,
 # surrounded by optional white space.
 DECIMAL_TEXT = (
@@ -60,11 +59,6 @@ def canonical(c: Column, dt: T.DataType) -> Column:
     return c
 
 
-def canonical_type(dt: T.DataType) -> bool:
-    """True when ``canonical`` keeps the column's type."""
-    return not (isinstance(dt, T.MapType) or _is_variant(dt))
-
-
 def utc_text(c: Column) -> Column:
     """Timestamp text as CAST AS STRING writes it in UTC, whatever the session time zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(_EPOCH_NTZ)).cast("string")

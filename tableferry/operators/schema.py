@@ -138,10 +138,3 @@ def compare_schemas(source: DataFrame, target: DataFrame) -> DataFrame:
         ]
     )
     return source.sparkSession.createDataFrame(rows, schema)
-
-
-def struct_type_of(columns: list[tuple[str, str, bool]]) -> T.StructType:
-    """A Spark schema from (name, spark type name, nullable) triples in column order."""
-    return T.StructType(
-        [T.StructField(name, T.DataType.fromDDL(type_name), nullable) for name, type_name, nullable in columns]
-    )
