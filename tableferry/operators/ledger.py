@@ -17,6 +17,7 @@ own folder, so appends never share a temporary directory.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -251,3 +252,32 @@ class Ledger:
         path = f"{self.location}/batch-record-{uuid.uuid4().hex[:12]}"
         events.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(EVENT_SCHEMA).parquet(path)
+
+
+class RunLog:
+    """The ledger of one running copy job: reads the log once, then only appends.
+
+    It holds the current state of the job's own tables in memory (one small entry per table), so logging a
+    table costs the same however long the log has grown.  It may be shared between threads.
+    """
+
+    def __init__(self, ledger: Ledger, keys: DataFrame, clock: _dt.datetime | str | None = None):
+        """Seed the (dataset, table_name) rows of ``keys`` not logged before, as a new run."""
+        self.ledger = ledger
+        self.run_id = ledger.high_water()[1] + 1
+        ledger.seed(keys, clock=clock, run_id=self.run_id)
+        self._lock = threading.Lock()
+        self._next_event = ledger.high_water()[0] + 1
+        mine = ledger.state().join(keys.select(*KEY).distinct(), KEY, "left_semi")
+        self._state = {(r["dataset"], r["table_name"]): r.asDict() for r in mine.toLocalIterator()}
+
+    def log(self, dataset: str, table: str, status: str, **values) -> None:
+        """Append one event; values not given carry over, except that loading starts the clock anew."""
+        now = _dt.datetime.now(_dt.timezone.utc)
+        with self._lock:
+            event = self._state[(dataset, table)]
+            event |= {"start": now} if status == "L" else {}
+            event |= values | {"status": status, "seq": event["seq"] + 1, "event_id": self._next_event, "run_id": self.run_id}
+            self._next_event += 1
+            row = tuple((event | {"logged_at": now})[c] for c in EVENT_COLUMNS)
+        self.ledger.append(self.ledger.spark.createDataFrame([row], EVENT_SCHEMA))

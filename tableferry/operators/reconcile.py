@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,7 +100,7 @@ def row_multiplicities(source: DataFrame, target: DataFrame) -> DataFrame:
     return tagged.groupBy(*cols).agg(F.sum(SRC).alias(SRC), F.sum(TGT).alias(TGT))
 
 
-def _summary(m: DataFrame) -> DataFrame:
+def _summary(m: DataFrame | GroupedData) -> DataFrame:
     s, t = F.col(SRC), F.col(TGT)
     return m.agg(
         F.coalesce(F.sum(s), F.lit(0)).cast("long").alias("source_count"),
@@ -126,6 +126,13 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     return summary.withColumn("status", _status(intact))
 
 
+def reconcile_by(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
+    """Counts and verdict for each distinct value of ``column``; a value that changed shows on both sides."""
+    summary = _summary(row_multiplicities(source, target).groupBy(col(column)))
+    intact = (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0) & F.lit(comparable(source, target))
+    return summary.drop("total_unmatched_rows").withColumn("status", _status(intact))
+
+
 def verdicts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Both verdicts side by side: the two-way ``status`` and the count-plus-EXCEPT ``one_way_status``.
 
@@ -216,6 +223,42 @@ def key_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame
     )
 
 
+def repair_plan(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """What each key of either side needs: ``add``, ``remove``, ``replace`` or ``keep``, and its rows on both sides."""
+    per_key = row_multiplicities(source, target).groupBy(col(key)).agg(
+        F.sum(SRC).alias("source_rows"), F.sum(TGT).alias("target_rows"), F.max(F.col(SRC) != F.col(TGT)).alias("_differs")
+    )
+    action = (
+        F.when(~F.col("_differs"), "keep").when(F.col("target_rows") == 0, "add")
+        .when(F.col("source_rows") == 0, "remove").otherwise("replace")
+    )
+    return per_key.select(col(key), action.alias("action"), "source_rows", "target_rows")
+
+
+def repaired(source: DataFrame, target: DataFrame, key: str, plan: DataFrame) -> DataFrame:
+    """The target with only the differing keys changed: their rows go, and the source's rows come in."""
+    changed = plan.where("action <> 'keep'").select(col(key).alias("_changed"))
+
+    def rows(df: DataFrame, how: str) -> DataFrame:
+        return df.join(changed, df[f"`{key}`"].eqNullSafe(changed["_changed"]), how)
+
+    return rows(target, "left_anti").unionByName(rows(source, "left_semi"))
+
+
+def repair_summary(plan: DataFrame) -> DataFrame:
+    """One row per action, also for those that no key needs: keys, target rows taken out and source rows put in."""
+    out = []
+    for action in ("add", "remove", "replace", "keep"):
+        own, changes = F.col("action") == action, F.lit(action != "keep")
+        out.append(F.struct(
+            F.lit(action).alias("action"),
+            F.count_if(own).cast("long").alias("num_keys"),
+            F.coalesce(F.sum(F.when(own & changes, F.col("target_rows"))), F.lit(0)).cast("long").alias("rows_removed"),
+            F.coalesce(F.sum(F.when(own & changes, F.col("source_rows"))), F.lit(0)).cast("long").alias("rows_added"),
+        ))
+    return plan.agg(F.array(*out).alias("r")).select(F.inline("r"))
+
+
 def hash_sample(df: DataFrame, key: str, seed: int = 123, fraction: float = 0.1) -> DataFrame:
     """A repeatable sample: all rows whose key hash falls in ``fraction`` of the buckets.
 

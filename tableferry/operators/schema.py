@@ -8,11 +8,14 @@ tables.  Neither guesses: names without a rule pass through (warehouse) or are r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.types import constraint_text, spark_type, warehouse_mapped, warehouse_type
+from tableferry.functions.values import col
 from tableferry.operators.catalog import KEY, base_tables_of
 
 
@@ -138,3 +141,68 @@ def compare_schemas(source: DataFrame, target: DataFrame) -> DataFrame:
         ]
     )
     return source.sparkSession.createDataFrame(rows, schema)
+
+
+def _lost(c: Column, source: T.DataType, target: str) -> Column:
+    """Whether a value that is not NULL has no equal value in the ``target`` type."""
+    text = re.fullmatch(r"(?:var)?char\((\d+)\)", target)
+    if text:
+        return F.char_length(c.cast("string")) > int(text[1])
+    if isinstance(source, T.TimestampType) and target == "date":
+        return F.unix_micros(c) % 86_400_000_000 != 0
+    if isinstance(source, T.DateType) and target == "timestamp":
+        return F.lit(False)
+    kept = c.try_cast(target).try_cast(source).eqNullSafe(c)
+    if isinstance(source, (T.IntegerType, T.LongType)) and target in ("float", "double"):
+        # The largest whole numbers round up to one past the range, which casts back to the largest again.
+        kept &= c.cast(target) < 2.0 ** (31 if isinstance(source, T.IntegerType) else 63)
+    return ~kept
+
+
+def type_change_loss(df: DataFrame, planned: dict[str, str]) -> DataFrame:
+    """For each planned column type, how many values it cannot hold unchanged; one pass over the table.
+
+    A value is kept if it comes back equal from the target type.  Text must fit the length, trailing spaces
+    included.  A time is kept as a date only at midnight UTC, and a date as a time always.
+    """
+    counts, rows = [], []
+    for i, (name, target) in enumerate(planned.items()):
+        source = df.schema[name].dataType
+        lost = F.count_if(col(name).isNotNull() & _lost(col(name), source, target))
+        counts += [F.count(col(name)).alias(f"n{i}"), lost.alias(f"lost{i}")]
+        rows.append(F.struct(
+            F.lit(name).alias("column_name"), F.lit(source.simpleString()).alias("source_type"),
+            F.lit(target).alias("target_type"), F.col(f"n{i}").alias("num_values"), F.col(f"lost{i}").alias("lost_values"),
+            (F.col(f"lost{i}") == 0).alias("safe"),
+        ))
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def check_targets(created: DataFrame, columns: DataFrame, actual: DataFrame) -> DataFrame:
+    """The columns that the source catalog lists for ``created`` tables against those that the targets have.
+
+    ``created`` holds table_schema, table_name, target_table and partition_column; ``actual`` is what
+    ``sources.lake.definitions`` reads.  Names match exactly, only the partition column ignores case.
+    """
+    expected = columns.dropDuplicates().join(
+        created.select("table_schema", "table_name", "target_table", "partition_column"), ["table_schema", "table_name"]
+    ).select(
+        "column_id", "table_schema", "table_name", "target_table", "column_name",
+        F.coalesce(
+            spark_type(F.col("data_type"), F.col("numeric_precision"), F.col("numeric_scale")), F.lit("string")
+        ).alias("expected_type"),
+        (F.col("is_nullable") != "NO").alias("expected_nullable"),
+        F.coalesce(F.lower("column_name") == F.lower("partition_column"), F.lit(False)).alias("expected_partition"),
+    )
+
+    def differs(what: str) -> Column:
+        return F.col(f"expected_{what}") != F.col(f"actual_{what}")
+
+    verdict = (
+        F.when(F.col("actual_type").isNull(), "missing").when(differs("type"), "type")
+        .when(differs("nullable"), "nullability").when(differs("partition"), "partitioning").otherwise("same")
+    )
+    return expected.join(actual, ["table_schema", "target_table", "column_name"], "left").select(
+        "column_id", "table_schema", "table_name", "column_name", "expected_type", "actual_type", "expected_nullable",
+        "actual_nullable", "expected_partition", "actual_partition", verdict.alias("verdict"),
+    )

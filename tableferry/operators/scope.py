@@ -84,6 +84,15 @@ def target_names(manifest: DataFrame, default_schema: str = DEFAULT_SCHEMA) -> D
     )
 
 
+def copy_plan(manifest: DataFrame, default_schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """The work list with each table's target name and the partition column its lines ask for, or a conflict."""
+    return (
+        work_list(manifest, default_schema)
+        .join(target_names(manifest, default_schema), KEY)
+        .join(_partition_choice(manifest, default_schema), KEY)
+    )
+
+
 def table_plan(
     tables: DataFrame, columns: DataFrame, manifest: DataFrame, default_schema: str = DEFAULT_SCHEMA
 ) -> DataFrame:

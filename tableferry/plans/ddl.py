@@ -43,7 +43,9 @@ class LakeCatalog:
         return True
 
     def table(self, namespace: str, table: str) -> LakeTable:
-        return LakeTable(self.spark, f"{self.namespace_path(namespace)}/{path_segment(table)}")
+        return LakeTable(
+            self.spark, f"{self.namespace_path(namespace)}/{path_segment(table)}", name=(namespace, table)
+        )
 
 
 def create_namespaces(

@@ -15,14 +15,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.operators import catalog, ledger, profile, reconcile, schema, scope
+from tableferry.operators import catalog, ledger, meaning, profile, reconcile, schema, scope
 from tableferry.plans import ddl, migrate
 from tableferry.sources import lake, manifest
 from tableferry.sources.endpoints import LakeEndpoint
-from tableferry.workspace import read_table, work_area
+from tableferry.workspace import materialize, read_table, work_area
 
 DEFAULT_SCHEMA = scope.DEFAULT_SCHEMA
 PAYMENTS_KEY = "payment_id"
+#: A planned target schema with types that are narrower than, or just different from, the source's.
+NARROW_PAYMENT_TYPES = {
+    "payment_id": "double", "merchant_id": "int", "amount": "decimal(6,2)", "fee": "float", "status": "varchar(7)",
+    "created_at": "date", "booked_on": "timestamp", "note": "varchar(255)",
+}
 NOT_NULL_PAYMENT_COLUMNS = ["payment_id", "merchant_id", "amount", "currency", "status", "created_at"]
 
 
@@ -264,6 +269,41 @@ def lake_copy_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile(orders, copy).select(*reconcile.SUMMARY_COLUMNS)
 
 
+def recon_map_and_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that differ between source and copy once maps and JSON are compared by meaning."""
+    src, tgt = (read_table(spark, tables_dir, t) for t in ("wh_devices", "lake_devices"))
+    return meaning.differences_by_meaning(src, tgt, "device_id", "settings", ["state"])
+
+
+def repair_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a repaired version of the payments copy, prove it against the source, and report what it took."""
+    src, tgt = _payments(spark, tables_dir)
+    plan = materialize(reconcile.repair_plan(src, tgt, PAYMENTS_KEY), spark, "repair-plan")
+    fixed = materialize(reconcile.repaired(src, tgt, PAYMENTS_KEY, plan), spark, "repaired-copy")
+    _require_intact(src, fixed)
+    return reconcile.repair_summary(plan)
+
+
+def _require_intact(source: DataFrame, copy: DataFrame) -> None:
+    found = reconcile.reconcile(source, copy).first()
+    if found["status"] != "F":
+        raise RuntimeError(f"the copy differs from its source: {found.asDict()}")
+
+
+def type_change_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of the payments table that a narrower target schema could not hold."""
+    src, _ = _payments(spark, tables_dir)
+    return schema.type_change_loss(src, NARROW_PAYMENT_TYPES)
+
+
+def copy_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the devices into a lake table partitioned by region and reconcile each region."""
+    src = read_table(spark, tables_dir, "wh_devices")
+    copy = lake.LakeTable(spark, work_area(spark, "devices-by-region")).create(src.schema, "region")
+    copy.write(src)
+    return reconcile.reconcile_by(src, copy.read(), "region")
+
+
 # ---------------------------------------------------------------- profiling
 
 

@@ -17,7 +17,7 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,10 +114,27 @@ def path_segment(name: str) -> str:
     return _FORBIDDEN.sub(lambda m: "".join(f"%{ord(c):02X}" for c in m[0]) or "%", name)
 
 
+#: Partition folders stand for NULL by this name, and for empty text too.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _to_folder(c: Column) -> Column:
+    """Partition text as a folder name that no other text has: what reads as NULL gets a trailing ``%``."""
+    return F.when(c.rlike(f"\\A({_NULL_FOLDER})?%*\\z"), F.concat(c, F.lit("%"))).otherwise(c)
+
+
+def _from_folder(c: Column) -> Column:
+    return F.when(c.rlike(f"\\A({_NULL_FOLDER})?%+\\z"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
 class LakeTable:
-    """A table in a lake folder: ``<path>/data`` holds the rows, ``<path>/_definition.json`` the schema."""
+    """A table in a lake folder: ``<path>/data`` holds the rows, ``<path>/definition.json`` the schema.
+
+    ``name`` is the table's (namespace, table), kept in its definition.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", name: tuple[str, str] | None = None):
+        self.name = name
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
@@ -129,7 +146,7 @@ class LakeTable:
 
     @property
     def definition_path(self) -> str:
-        return f"{self.path}/_definition.json"
+        return f"{self.path}/definition.json"
 
     def create(self, schema: T.StructType, partition_by: str | Sequence[str] | None = None) -> "LakeTable":
         """Create or replace the table, empty, with ``schema`` and partition columns."""
@@ -137,7 +154,10 @@ class LakeTable:
         missing = [p for p in parts if p not in schema.fieldNames()]
         if missing:
             raise ValueError(f"partition columns not in the table: {missing}")
-        text = json.dumps({"schema": schema.jsonValue(), "partition_by": parts})
+        namespace, table = self.name or (None, None)
+        columns = [{"name": f.name, "type": f.dataType.simpleString(), "nullable": f.nullable} for f in schema.fields]
+        text = json.dumps({"namespace": namespace, "table": table, "schema": schema.jsonValue(), "partition_by": parts,
+                           "columns": columns})
         write_text_file(self.spark, self.definition_path, text)
         self._definition = (schema, parts)
         if folder_has_files(self.spark, self.data_path):
@@ -179,7 +199,28 @@ class LakeTable:
         """Write rows, columns taken by name and cast to the table's types."""
         schema, parts = self.definition()
         rows = df.select([col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        rows = rows.select([_to_folder(col(f.name)).alias(f.name) if self._in_folder(f) else col(f.name) for f in schema.fields])
         write_path(rows, self.data_path, mode, parts, self.fmt)
 
+    def _in_folder(self, field: T.StructField) -> bool:
+        return field.name in self.partition_by and isinstance(field.dataType, T.StringType)
+
     def read(self) -> DataFrame:
-        return read_lake(self.spark, self.data_path, self.schema, self.fmt)
+        rows = read_lake(self.spark, self.data_path, self.schema, self.fmt)
+        return rows.select(
+            [_from_folder(col(f.name)).alias(f.name) if self._in_folder(f) else col(f.name) for f in self.schema.fields]
+        )
+
+
+def definitions(spark: SparkSession, root: str) -> DataFrame:
+    """The named tables under ``root/<namespace>/<table>``, one row per column, from their definitions."""
+    text = spark.read.text(f"{root.rstrip('/')}/*/*/definition.json", wholetext=True)
+    kind = ("namespace string, table string, partition_by array<string>, "
+            "columns array<struct<name string, type string, nullable boolean>>")
+    return text.select(F.from_json("value", kind).alias("d")).select("d.*").select(
+        F.col("namespace").alias("table_schema"), F.col("table").alias("target_table"), "partition_by", F.inline("columns")
+    ).select(
+        "table_schema", "target_table", F.col("name").alias("column_name"), F.col("type").alias("actual_type"),
+        F.col("nullable").alias("actual_nullable"),
+        F.array_contains("partition_by", F.col("name")).alias("actual_partition"),
+    )
