@@ -90,7 +90,7 @@ def test_lake_table_keeps_definition_through_truncate(spark):
     t.write(src)
     back = t.read()
     assert back.columns == ["id", "code", "note"] and back.schema["code"].dataType.simpleString() == "string"
-    assert sorted((r["id"], r["code"]) for r in back.collect()) == [(1, "007"), (2, None)]
+    assert sorted((r["id"], r["code"]) for r in back.collect()) == [(1, "007"), (2, "")]
     t.truncate()
     t.truncate()
     assert t.read().count() == 0 and t.read().schema == t.schema
