@@ -125,9 +125,12 @@ def validate_manifest(
 
     ``empty_table``, ``not_found``, ``not_base_table``, ``conflict`` (lines for the same table ask
     for different partition columns), ``bad_partition`` (no such column, case ignored),
-    ``repeat`` (an earlier line says exactly the same), else ``ok``.
+    ``repeat`` (an earlier line says the same, where NULL and empty cells are alike), else ``ok``.
     """
-    m = keyed_manifest(manifest, default_schema)
+    cell = lambda name: F.coalesce(F.col(name), F.lit(""))
+    m = keyed_manifest(manifest, default_schema).withColumns(
+        {"destination": cell("destination_tab"), "partition": cell("partition_col")}
+    )
     found = tables.groupBy(*KEY).agg(
         F.lit(True).alias("found"), F.max(F.col("table_type") == "BASE TABLE").alias("is_base")
     )
@@ -138,18 +141,14 @@ def validate_manifest(
         .join(_lower_column_names(columns), KEY + ["lc"], "left_semi")
         .withColumn("col_found", F.lit(True))
     )
-    repeat_key = ["table_schema", "source_tab", "destination_tab", "partition_col"]
-    first = (
-        m.groupBy(*repeat_key)
-        .agg(F.min("entry_id").alias("first_id"))
-        .select(*[F.col(c).alias(f"r_{c}") for c in repeat_key], "first_id")
-    )
+    repeat_key = [*KEY, "destination", "partition"]
+    first = m.groupBy(*repeat_key).agg(F.min("entry_id").alias("first_id"))
     checked = (
         m.join(found, KEY, "left")
         .join(conflicts, KEY, "left")
         .withColumn("lc", F.lower(p))
         .join(has_col, KEY + ["lc"], "left")
-        .join(first, [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in repeat_key], "left")
+        .join(first, repeat_key, "left")
     )
     verdict = (
         F.when(F.col("source_tab") == "", "empty_table")

@@ -130,12 +130,15 @@ def transfer_work_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scope.work_list(_manifest(spark, tables_dir))
 
 
-def manifest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One verdict per manifest line; lines not 'ok' or 'repeat' are set aside in a shared folder."""
+def manifest_validation(spark: SparkSession, tables_dir: str, set_aside: str | None = None) -> DataFrame:
+    """One verdict per manifest line; lines not 'ok' or 'repeat' are written, with it, to the new folder ``set_aside``.
+
+    Without a path they go to a folder of their own under the shared folder.
+    """
     verdicts = scope.validate_manifest(
         _manifest(spark, tables_dir), _tables(spark, tables_dir), _columns(spark, tables_dir)
     )
-    path = work_area(spark, "manifest-set-aside")
+    path = set_aside or work_area(spark, "manifest-set-aside")
     m = _manifest(spark, tables_dir)
     bad = verdicts.where(~F.col("verdict").isin("ok", "repeat")).select("entry_id", "verdict")
     m.join(bad, "entry_id").write.mode("errorifexists").parquet(path)

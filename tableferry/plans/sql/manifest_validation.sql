@@ -1,7 +1,7 @@
 WITH m AS (
   SELECT entry_id,
          CASE WHEN schema_name IS NULL OR schema_name = '' THEN 'SALES_0000' ELSE schema_name END AS table_schema,
-         source_tab AS table_name, destination_tab, partition_col,
+         source_tab AS table_name, coalesce(destination_tab, '') AS destination,
          CASE WHEN partition_col = '' THEN NULL ELSE partition_col END AS p
   FROM copy_manifest),
 found AS (
@@ -21,8 +21,8 @@ SELECT m.entry_id, m.table_schema, m.table_name,
     WHEN m.p IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cols k WHERE k.table_schema = m.table_schema
                                          AND k.table_name = m.table_name AND k.lc = lower(m.p)) THEN 'bad_partition'
     WHEN EXISTS (SELECT 1 FROM m e WHERE e.entry_id < m.entry_id AND e.table_schema = m.table_schema
-                 AND e.table_name = m.table_name AND e.destination_tab IS NOT DISTINCT FROM m.destination_tab
-                 AND e.partition_col IS NOT DISTINCT FROM m.partition_col) THEN 'repeat'
+                 AND e.table_name = m.table_name AND e.destination = m.destination
+                 AND e.p IS NOT DISTINCT FROM m.p) THEN 'repeat'
     ELSE 'ok' END AS verdict
 FROM m
 LEFT JOIN found f ON f.table_schema = m.table_schema AND f.table_name = m.table_name

@@ -182,3 +182,11 @@ def test_target_definitions_against_the_catalog(spark):
     changed = T.StructType().add("id", "long").add("day", "date").add("place", "binary")
     catalog.table("S.1", "T/2").create(changed)
     assert verdicts() == {"id": "nullability", "day": "partitioning", "gone": "missing", "place": "type"}
+
+
+def test_manifest_lines_repeat_whether_cells_are_null_or_empty(spark):
+    tables = spark.createDataFrame([("S", "T", "BASE TABLE")], "table_schema string, table_name string, table_type string")
+    columns = spark.createDataFrame([("S", "T", "Day")], "table_schema string, table_name string, column_name string")
+    lines = [(1, "S", "T", None, "day"), (2, "S", "T", "", "day"), (3, "S", "T", "t2", "day"), (4, "S", "", None, None)]
+    found = scope.validate_manifest(spark.createDataFrame(lines, MANIFEST), tables, columns)
+    assert {r["entry_id"]: r["verdict"] for r in found.collect()} == {1: "ok", 2: "repeat", 3: "ok", 4: "empty_table"}

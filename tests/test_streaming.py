@@ -38,7 +38,7 @@ def test_audit_stream_keeps_highest_seq_despite_late_and_repeated_events(spark):
         schema = df.schema
         S.audit_state_stream(spark.readStream.schema(schema).parquet(landing), out, ckpt).awaitTermination()
         S.run_progress_stream(spark.readStream.schema(schema).parquet(landing), prog_out, prog_ckpt).awaitTermination()
-    state = {(r["dataset"], r["table_name"]): (r["seq"], r["status"]) for r in spark.read.parquet(out).collect()}
+    state = {(r["dataset"], r["table_name"]): (r["seq"], r["status"]) for r in S.read_view(spark, out).collect()}
     assert state == {("s", "t"): (3, "F"), ("s", "u"): (1, "N")}
-    prog = spark.read.parquet(prog_out).collect()
+    prog = S.read_view(spark, prog_out).collect()
     assert [(r["run_id"], r["num_tables"], r["finished"], r["not_started"]) for r in prog] == [(1, 2, 1, 1)]
