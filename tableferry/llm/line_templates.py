@@ -60,8 +60,10 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     )
     constant = F.size(F.filter("template", lambda t: t != VARIABLE))
     same = F.zip_with("template", "tokens", lambda t, x: (t != VARIABLE) & (t == x))
+    # Stored first, so that the lines of a very common branch need not meet in the task that made its template.
+    templates = materialize(templates.where(constant >= CONSTANT * F.size("template")), spark, "line-templates")
     return (
-        lines.join(templates.where(constant >= CONSTANT * F.size("template")), "branch")
+        lines.join(broadcast_if_small(templates), "branch")
         .where(F.size(F.filter(same, lambda x: x)) >= MATCH * constant)
         .groupBy("doc").agg(F.collect_set("place").alias("places"))
     )
