@@ -2,8 +2,10 @@
 
 A line's branch in the tree is its number of tokens and its leading tokens, numbers masked.  Within a
 branch, places where the lines mostly agree are constant and the others are variable fields; together they
-are the branch's template.  Lines that fit the template of a branch found in many documents, with different
-neighbouring lines, are boilerplate.  Neighbours matter because copies of one document share their lines too.
+are the branch's template.  Lines that fit a template found in enough unrelated documents are boilerplate.
+
+Copies share their lines too, but are no sign of boilerplate.  Equal texts therefore count as one document,
+and so do, together, all texts with hardly a line of their own, such as slightly edited copies.
 """
 
 from __future__ import annotations
@@ -15,40 +17,52 @@ from tableferry.llm.common import broadcast_if_small
 from tableferry.llm.decontaminate import document_key
 from tableferry.workspace import materialize, read_table
 
-#: Leading tokens on a branch; tokens that a line needs; documents that a template recurs in.
-DEPTH, LEAST_TOKENS, LEAST_DOCUMENTS = 4, 3, 20
-#: Different surroundings per document of a branch; agreement that makes a place constant; constant
-#: places of a template; constant places that a line must match.
-OWN_SURROUNDINGS, AGREEMENT, CONSTANT, MATCH = 0.4, 0.5, 0.6, 0.8
+#: Leading tokens on a branch; tokens that a line needs; tokens by which the start of a line is known.
+DEPTH, LEAST_TOKENS, START = 4, 3, 8
+#: Unrelated documents that a template recurs in.
+LEAST_DOCUMENTS = 20
+#: Share of a text in lines that start like no other text's, from which on it counts as a document of its own.
+OWN_TEXT = 0.2
+#: Agreement that makes a place constant; constant places of a template; constant places that a line must match.
+AGREEMENT, CONSTANT, MATCH = 0.5, 0.6, 0.8
 VARIABLE = "<*>"
 
 
-def _branches(docs: DataFrame) -> DataFrame:
-    """One row per line: ``doc``, ``place``, the masked ``line``, its ``branch`` and a hash of its neighbours' branches."""
-    tokens = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1
-    branch = lambda x: F.when(tokens(x) >= LEAST_TOKENS, F.xxhash64(tokens(x), F.substring_index(x, " ", DEPTH)))
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per line of enough tokens: ``doc``, ``place``, the masked ``line``, its ``size`` in tokens and its ``branch``."""
     masked = F.regexp_replace(F.lower("text"), "[0-9]+", VARIABLE)
     lines = docs.select(document_key().alias("doc"), F.split(masked, "\n").alias("lines"))
-    lines = lines.withColumn("lines", F.transform("lines", lambda x: F.trim(x)))
-    lines = lines.withColumn("branches", F.transform("lines", branch))
-    near = lambda by: F.get("branches", F.col("place") + by)
-    return lines.select("doc", "branches", F.posexplode_outer("lines").alias("place", "line")).select(
-        "doc", "place", "line", near(0).alias("branch"), F.xxhash64(near(-1), near(1)).alias("surroundings")
-    )
+    # The outer form keeps Spark from working out the array again in a filter below.
+    lines = lines.select("doc", F.posexplode_outer("lines").alias("place", "line")).withColumn("line", F.trim("line"))
+    size = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    lines = lines.withColumn("size", size).where(F.col("size") >= LEAST_TOKENS)
+    return lines.withColumn("branch", F.xxhash64("size", F.substring_index("line", " ", DEPTH)))
+
+
+def _own_texts(starts: DataFrame) -> DataFrame:
+    """Hashes of the texts that count as documents of their own, as ``text_hash`` and again as ``source``."""
+    sizes = starts.groupBy("text_hash", "start").agg(F.max("size").alias("size"))
+    first, last = F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("last")
+    alone = sizes.groupBy("start").agg(first, last, F.max("size").alias("own")).where("text_hash = last")
+    both = sizes.select("text_hash", "size", F.lit(0).alias("own")).union(alone.select("text_hash", F.lit(0), "own"))
+    shares = both.groupBy("text_hash").agg(F.sum("own").alias("own"), F.sum("size").alias("size"))
+    return shares.where(F.col("own") >= OWN_TEXT * F.col("size")).select("text_hash", F.col("text_hash").alias("source"))
+
+
+def _by_source(uses: DataFrame, own: DataFrame) -> DataFrame:
+    """Distinct ``uses`` with ``source`` for ``text_hash``: null for all texts that are not documents of their own."""
+    return uses.distinct().join(own, "text_hash", "left").drop("text_hash").distinct()
 
 
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """The places of boilerplate lines: ``doc`` (see ``document_key``) and ``places``, counted from 0."""
     spark = docs.sparkSession
-    lines = _branches(docs).where("branch is not null")
-    recurring = (
-        lines.groupBy("branch", "doc").agg(F.min("surroundings").alias("surroundings"))
-        .groupBy("branch", "surroundings").agg(F.count("*").alias("documents"))
-        .groupBy("branch").agg(F.sum("documents").alias("documents"), F.count("*").alias("settings"))
-        .where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("settings") >= OWN_SURROUNDINGS * F.col("documents")))
-    )
-    recurring = materialize(recurring.select("branch"), spark, "recurring-branches")
-    lines = lines.join(broadcast_if_small(recurring), "branch").select("branch", "doc", "place", F.split("line", " ").alias("tokens"))
+    start = F.xxhash64(F.substring_index("line", " ", START)).alias("start")
+    starts = materialize(_lines(docs).select("doc.text_hash", "branch", "size", start), spark, "line-starts")
+    own = broadcast_if_small(materialize(_own_texts(starts), spark, "own-texts"))
+    recurring = _by_source(starts.select("text_hash", "branch"), own).groupBy("branch").agg(F.count("*").alias("documents"))
+    recurring = materialize(recurring.where(F.col("documents") >= LEAST_DOCUMENTS).select("branch"), spark, "recurring-branches")
+    lines = _lines(docs).join(broadcast_if_small(recurring), "branch").select("branch", "doc", "place", F.split("line", " ").alias("tokens"))
     lines = materialize(lines, spark, "recurring-lines")
     templates = (
         lines.select("branch", F.posexplode("tokens").alias("at", "token"))

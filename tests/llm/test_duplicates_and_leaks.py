@@ -125,3 +125,27 @@ def test_boilerplate_goes_and_copies_stay(spark):
         kept = text and "\n".join(x for x in text.split("\n") if not x.startswith("Page"))
         assert out[i].text == kept and out[i].n_dropped == int(i < 30)
     assert line_templates.drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def cleaned(spark, texts):
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    return [r.text for r in line_templates.drop_boilerplate(docs).orderBy("doc_id").collect()]
+
+
+def test_boilerplate_is_known_by_unrelated_documents_alone(spark):
+    rng = random.Random(5)
+    line = lambda n=12: " ".join(prose(rng, n)) + "."
+    alone, footer, skewed = line(), [line() for _ in range(4)], line()
+    own = [[line(), line(), line(), line()] for _ in range(90)]
+    texts = ["\n".join([*x, "", alone, ""]) for x in own[:30]]
+    texts += ["\n".join([*x, *footer]) for x in own[30:60]]
+    texts += ["\n".join([*x[:2], skewed, *x[2:]]) for x in own[60:]]
+    texts += ["\n".join([*own[60][:2], skewed, *own[60][2:]])] * 300
+    article = [line(40) for _ in range(10)]
+    edited = []
+    for i in range(60):
+        copy = [x.split(" ") for x in article]
+        copy[rng.randrange(10)][rng.randrange(40)] = f"edit{prose(rng, 1)[0]}"
+        edited.append("\n".join(" ".join(x) for x in copy))
+    want = ["\n".join([*x, "", ""]) for x in own[:30]] + ["\n".join(x) for x in own[30:]] + ["\n".join(own[60])] * 300
+    assert cleaned(spark, texts + edited) == want + edited
