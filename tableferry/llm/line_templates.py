@@ -1,8 +1,9 @@
 """Removal of boilerplate lines with a log-template tree.
 
-A line's branch in the tree is its number of tokens and its leading tokens, numbers masked.  Within a
-branch, places where the lines mostly agree are constant and the others are variable fields; together they
-are the branch's template.  Lines that fit a template found in enough unrelated documents are boilerplate.
+A line's branch in the tree is its number of tokens and its leading tokens, numbers masked.  A branch has
+several templates: every line with those tokens masked that are rare at their place, and one of the tokens
+that most of the branch's lines agree on.  Lines that fit a template found in enough unrelated documents are
+boilerplate.
 
 Copies share their lines too, but are no sign of boilerplate.  Equal texts therefore count as one document,
 and so do, together, all texts with hardly a line of their own, such as slightly edited copies.
@@ -54,6 +55,37 @@ def _by_source(uses: DataFrame, own: DataFrame) -> DataFrame:
     return uses.distinct().join(own, "text_hash", "left").drop("text_hash").distinct()
 
 
+def _templates(lines: DataFrame, uses: DataFrame) -> DataFrame:
+    """The templates that each different line fits: ``branch``, ``kind`` (a hash of the line) and ``template`` (a hash)."""
+    spark = lines.sparkSession
+    kinds = lines.select("branch", "kind", "line").distinct().join(uses.groupBy("branch", "kind").agg(F.count("*").alias("n")), ["branch", "kind"])
+    kinds = materialize(kinds.select("branch", "kind", "n", F.split("line", " ").alias("tokens")), spark, "line-kinds")
+    tokens = kinds.select("branch", "kind", "n", F.posexplode("tokens").alias("at", "token"))
+    counts = materialize(tokens.groupBy("branch", "at", "token").agg(F.sum("n").alias("n")), spark, "line-tokens")
+    constant = F.size(F.filter("template", lambda t: t != VARIABLE))
+    enough = constant >= CONSTANT * F.size("template")
+
+    common = counts.where(F.col("n") >= LEAST_DOCUMENTS).select("branch", "at", "token", F.col("token").alias("common"))
+    masked = (
+        tokens.drop("n").join(broadcast_if_small(common), ["branch", "at", "token"], "left")
+        .groupBy("branch", "kind").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("common", F.lit(VARIABLE)).alias("token")))).alias("template"))
+        .select("branch", "kind", F.col("template.token").alias("template")).where(enough)
+    )
+    agreed = (
+        counts.groupBy("branch", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("n"))
+        .select("branch", "at", F.when(F.col("top.n") >= AGREEMENT * F.col("n"), F.col("top.token")).otherwise(VARIABLE).alias("token"))
+        .groupBy("branch").agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("template"))
+        .select("branch", F.col("template.token").alias("template")).where(enough)
+    )
+    # Stored first, so that the lines of a very common branch need not meet in the task that made its template.
+    agreed = broadcast_if_small(materialize(agreed, spark, "agreed-templates"))
+    same = F.zip_with("template", "tokens", lambda t, x: (t != VARIABLE) & (t == x))
+    near = kinds.join(agreed, "branch").where(F.size(F.filter(same, lambda x: x)) >= MATCH * constant)
+    return masked.select("branch", "kind", F.xxhash64("template").alias("template")).union(
+        near.select("branch", "kind", F.xxhash64(F.lit("agreed"), "template").alias("template"))
+    )
+
+
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """The places of boilerplate lines: ``doc`` (see ``document_key``) and ``places``, counted from 0."""
     spark = docs.sparkSession
@@ -62,25 +94,16 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     own = broadcast_if_small(materialize(_own_texts(starts), spark, "own-texts"))
     recurring = _by_source(starts.select("text_hash", "branch"), own).groupBy("branch").agg(F.count("*").alias("documents"))
     recurring = materialize(recurring.where(F.col("documents") >= LEAST_DOCUMENTS).select("branch"), spark, "recurring-branches")
-    lines = _lines(docs).join(broadcast_if_small(recurring), "branch").select("branch", "doc", "place", F.split("line", " ").alias("tokens"))
+    lines = _lines(docs).join(broadcast_if_small(recurring), "branch").withColumn("text_hash", F.col("doc.text_hash"))
+    lines = lines.select("doc", "text_hash", "place", "branch", F.xxhash64("line").alias("kind"), "line")
     lines = materialize(lines, spark, "recurring-lines")
-    templates = (
-        lines.select("branch", F.posexplode("tokens").alias("at", "token"))
-        .groupBy("branch", "at", "token").agg(F.count("*").alias("n"))
-        .groupBy("branch", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("n"))
-        .select("branch", "at", F.when(F.col("top.n") >= AGREEMENT * F.col("n"), F.col("top.token")).otherwise(VARIABLE).alias("token"))
-        .groupBy("branch").agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("template"))
-        .select("branch", F.col("template.token").alias("template"))
-    )
-    constant = F.size(F.filter("template", lambda t: t != VARIABLE))
-    same = F.zip_with("template", "tokens", lambda t, x: (t != VARIABLE) & (t == x))
-    # Stored first, so that the lines of a very common branch need not meet in the task that made its template.
-    templates = materialize(templates.where(constant >= CONSTANT * F.size("template")), spark, "line-templates")
-    return (
-        lines.join(broadcast_if_small(templates), "branch")
-        .where(F.size(F.filter(same, lambda x: x)) >= MATCH * constant)
-        .groupBy("doc").agg(F.collect_set("place").alias("places"))
-    )
+    uses = materialize(_by_source(lines.select("text_hash", "branch", "kind"), own), spark, "line-uses")
+    fits = broadcast_if_small(materialize(_templates(lines, uses), spark, "line-templates"))
+    found = uses.join(fits, ["branch", "kind"]).select("branch", "template", "source").distinct()
+    found = found.groupBy("branch", "template").agg(F.count("*").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS)
+    found = broadcast_if_small(materialize(found, spark, "recurring-templates"))
+    kinds = materialize(fits.join(found, ["branch", "template"]).select("branch", "kind").distinct(), spark, "boilerplate-kinds")
+    return lines.join(broadcast_if_small(kinds), ["branch", "kind"]).groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:

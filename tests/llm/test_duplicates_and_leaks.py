@@ -149,3 +149,15 @@ def test_boilerplate_is_known_by_unrelated_documents_alone(spark):
         edited.append("\n".join(" ".join(x) for x in copy))
     want = ["\n".join([*x, "", ""]) for x in own[:30]] + ["\n".join(x) for x in own[30:]] + ["\n".join(own[60])] * 300
     assert cleaned(spark, texts + edited) == want + edited
+
+
+def test_lines_that_begin_alike_have_templates_of_their_own(spark):
+    rng = random.Random(6)
+    line = lambda n: " ".join(prose(rng, n))
+    shared = [f"All of this page {line(9)}" for _ in range(3)]
+    halves = [f"Sent to you by {line(8)}" for _ in range(2)]
+    own = ["\n".join(line(12) for _ in range(3)) for _ in range(150)]
+    texts = [f"{x}\n{shared[i % 3]}" for i, x in enumerate(own[:75])]
+    # The less frequent line also holds a name, which differs.
+    texts += [f"{x}\n{halves[0]} for anyone" if i % 5 < 3 else f"{x}\n{halves[1]} for name{line(1)}{'x' * i}" for i, x in enumerate(own[75:])]
+    assert cleaned(spark, texts) == own
