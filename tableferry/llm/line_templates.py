@@ -11,7 +11,7 @@ and so do, together, all texts with hardly a line of their own, such as slightly
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.llm.common import broadcast_if_small
@@ -20,15 +20,20 @@ from tableferry.workspace import materialize, read_table
 
 #: Leading tokens on a branch; tokens that a line needs; tokens by which the start of a line is known.
 DEPTH, LEAST_TOKENS, START = 4, 3, 8
-#: Unrelated documents that a template recurs in.
-LEAST_DOCUMENTS = 20
+#: Unrelated documents that a template recurs in.  Lines of ``LONG_LINE`` tokens or more hardly repeat by chance.
+LEAST_DOCUMENTS, LONG_LINE, LEAST_DOCUMENTS_LONG = 20, 8, 3
 #: Share of a text in lines that start like no other text's, from which on it counts as a document of its own.
-OWN_TEXT = 0.2
+OWN_TEXT = 0.3
 #: Agreement that makes a place constant; constant places of a template; constant places that a line must match.
 AGREEMENT, CONSTANT, MATCH = 0.5, 0.6, 0.8
 VARIABLE = "<*>"
 
 
+def _enough(count: str) -> Column:
+    """Whether ``count`` unrelated documents are enough for lines of ``size`` tokens."""
+    return F.col(count) >= F.when(F.col("size") >= LONG_LINE, LEAST_DOCUMENTS_LONG).otherwise(LEAST_DOCUMENTS)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line of enough tokens: ``doc``, ``place``, the masked ``line``, its ``size`` in tokens and its ``branch``."""
     masked = F.regexp_replace(F.lower("text"), "[0-9]+", VARIABLE)
@@ -56,16 +61,16 @@ def _by_source(uses: DataFrame, own: DataFrame) -> DataFrame:
 
 
 def _templates(lines: DataFrame, uses: DataFrame) -> DataFrame:
-    """The templates that each different line fits: ``branch``, ``kind`` (a hash of the line) and ``template`` (a hash)."""
+    """The templates that each different line fits: ``branch``, ``size``, ``kind`` (a hash of the line) and ``template`` (a hash)."""
     spark = lines.sparkSession
     kinds = lines.select("branch", "kind", "line").distinct().join(uses.groupBy("branch", "kind").agg(F.count("*").alias("n")), ["branch", "kind"])
     kinds = materialize(kinds.select("branch", "kind", "n", F.split("line", " ").alias("tokens")), spark, "line-kinds")
-    tokens = kinds.select("branch", "kind", "n", F.posexplode("tokens").alias("at", "token"))
-    counts = materialize(tokens.groupBy("branch", "at", "token").agg(F.sum("n").alias("n")), spark, "line-tokens")
+    tokens = kinds.select("branch", F.size("tokens").alias("size"), "kind", "n", F.posexplode("tokens").alias("at", "token"))
+    counts = materialize(tokens.groupBy("branch", "size", "at", "token").agg(F.sum("n").alias("n")), spark, "line-tokens")
     constant = F.size(F.filter("template", lambda t: t != VARIABLE))
     enough = constant >= CONSTANT * F.size("template")
 
-    common = counts.where(F.col("n") >= LEAST_DOCUMENTS).select("branch", "at", "token", F.col("token").alias("common"))
+    common = counts.where(_enough("n")).select("branch", "at", "token", F.col("token").alias("common"))
     masked = (
         tokens.drop("n").join(broadcast_if_small(common), ["branch", "at", "token"], "left")
         .groupBy("branch", "kind").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("common", F.lit(VARIABLE)).alias("token")))).alias("template"))
@@ -81,8 +86,9 @@ def _templates(lines: DataFrame, uses: DataFrame) -> DataFrame:
     agreed = broadcast_if_small(materialize(agreed, spark, "agreed-templates"))
     same = F.zip_with("template", "tokens", lambda t, x: (t != VARIABLE) & (t == x))
     near = kinds.join(agreed, "branch").where(F.size(F.filter(same, lambda x: x)) >= MATCH * constant)
-    return masked.select("branch", "kind", F.xxhash64("template").alias("template")).union(
-        near.select("branch", "kind", F.xxhash64(F.lit("agreed"), "template").alias("template"))
+    size = F.size("template").alias("size")
+    return masked.select("branch", size, "kind", F.xxhash64("template").alias("template")).union(
+        near.select("branch", size, "kind", F.xxhash64(F.lit("agreed"), "template").alias("template"))
     )
 
 
@@ -92,16 +98,16 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     start = F.xxhash64(F.substring_index("line", " ", START)).alias("start")
     starts = materialize(_lines(docs).select("doc.text_hash", "branch", "size", start), spark, "line-starts")
     own = broadcast_if_small(materialize(_own_texts(starts), spark, "own-texts"))
-    recurring = _by_source(starts.select("text_hash", "branch"), own).groupBy("branch").agg(F.count("*").alias("documents"))
-    recurring = materialize(recurring.where(F.col("documents") >= LEAST_DOCUMENTS).select("branch"), spark, "recurring-branches")
+    recurring = _by_source(starts.select("text_hash", "branch", "size"), own).groupBy("branch", "size").agg(F.count("*").alias("documents"))
+    recurring = materialize(recurring.where(_enough("documents")).select("branch"), spark, "recurring-branches")
     lines = _lines(docs).join(broadcast_if_small(recurring), "branch").withColumn("text_hash", F.col("doc.text_hash"))
     lines = lines.select("doc", "text_hash", "place", "branch", F.xxhash64("line").alias("kind"), "line")
     lines = materialize(lines, spark, "recurring-lines")
     uses = materialize(_by_source(lines.select("text_hash", "branch", "kind"), own), spark, "line-uses")
     fits = broadcast_if_small(materialize(_templates(lines, uses), spark, "line-templates"))
-    found = uses.join(fits, ["branch", "kind"]).select("branch", "template", "source").distinct()
-    found = found.groupBy("branch", "template").agg(F.count("*").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS)
-    found = broadcast_if_small(materialize(found, spark, "recurring-templates"))
+    found = uses.join(fits, ["branch", "kind"]).select("branch", "size", "template", "source").distinct()
+    found = found.groupBy("branch", "size", "template").agg(F.count("*").alias("documents")).where(_enough("documents"))
+    found = broadcast_if_small(materialize(found.select("branch", "template"), spark, "recurring-templates"))
     kinds = materialize(fits.join(found, ["branch", "template"]).select("branch", "kind").distinct(), spark, "boilerplate-kinds")
     return lines.join(broadcast_if_small(kinds), ["branch", "kind"]).groupBy("doc").agg(F.collect_set("place").alias("places"))
 

@@ -161,3 +161,12 @@ def test_lines_that_begin_alike_have_templates_of_their_own(spark):
     # The less frequent line also holds a name, which differs.
     texts += [f"{x}\n{halves[0]} for anyone" if i % 5 < 3 else f"{x}\n{halves[1]} for name{line(1)}{'x' * i}" for i, x in enumerate(own[75:])]
     assert cleaned(spark, texts) == own
+
+
+def test_long_lines_are_boilerplate_from_a_few_documents_on(spark):
+    rng = random.Random(8)
+    line = lambda n: " ".join(prose(rng, n))
+    own = ["\n".join(line(12) for _ in range(3)) for _ in range(8)]
+    long, short = line(60), line(3)
+    texts = [f"{x}\n{long}" for x in own[:4]] + [f"{x}\n{short}" for x in own[4:]]
+    assert cleaned(spark, texts + [texts[-1]] * 30) == own[:4] + texts[4:] + [texts[-1]] * 30
