@@ -44,6 +44,8 @@ IMPLIED = {
     "th": ({"td", "th"}, {"tr", "table"}),
     **{x: ({"tr", "td", "th", "caption", "thead", "tbody", "tfoot"}, {"table"}) for x in ("thead", "tbody", "tfoot")},
 }
+#: Elements that may stand in a page's head; any other, and text, ends a head without an end tag.
+HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 CLOSES_P = BLOCKS - {"html", "body", "option", "legend", "summary"}
 #: A table's column is as wide as its widest cell of up to this many characters.
 COLUMN_WIDTH = 40
@@ -126,11 +128,19 @@ class Renderer:
             self._end(self.open.pop())
         return "".join(self.flows[0].parts)
 
+    def _end_head(self) -> None:
+        while self.open and self.open[-1] == "head":
+            self._end(self.open.pop())
+
     def text(self, text: str) -> None:
+        if self.hidden and self.open[-1] == "head" and not text.isspace():
+            self._end_head()
         if not self.hidden:
             self.flows[-1].write(unescape(text) if "&" in text else text, bool(self.kept))
 
     def start(self, name: str, attributes: str) -> None:
+        if name not in HEAD:
+            self._end_head()
         closed, beyond = IMPLIED.get(name, ((), ()))
         if name in CLOSES_P:
             closed, beyond = {*closed, "p"}, {*beyond, "table", "td", "th", "li", "dd", "button"} - {name, *closed}

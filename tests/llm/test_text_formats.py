@@ -91,6 +91,9 @@ def test_long_words_merge_like_short_ones():
         ("a<!-- <p>x</p> -->b <a href='>'>c</a> < d", "ab c < d"),
         ("</td></table><li>x</ul></p>", "- x"),
         ("<div>" * 20000 + "deep", "deep"),
+        ("<html><head><title>t</title><body><p>Text", "Text"),
+        ("<head><meta charset=utf-8><noscript><img src=a>no</noscript>\n<style>p {}</style><p>Text", "Text"),
+        ("<head><title>t</title>\nText <b>on</b>", "Text on"),
     ],
 )
 def test_page_text(page, text):
