@@ -21,9 +21,9 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>?""",
     re.S,
 )
-_HIDDEN = re.compile(
-    r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I
-)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+#: Found in the attributes of every hidden element, and of some others.
+_MAYBE_HIDDEN = re.compile("hidden|none", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
@@ -51,6 +51,24 @@ CLOSES_P = BLOCKS - {"html", "body", "option", "legend", "summary"}
 COLUMN_WIDTH = 40
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden, by the attribute ``hidden`` or by its style."""
+    if not _MAYBE_HIDDEN.search(attributes):
+        return False
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), "".join(values))
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in unescape(found.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.partition("!")
+        name = name.strip()
+        if mark or not style.get(name, (False, ""))[0]:
+            style[name] = bool(mark), value.strip()
+    display = style.get("display", (False, "none" if "hidden" in found else ""))[1]
+    return display == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+
+
 class _Flow:
     """Text being laid out: white space collapses, and line breaks wait until more text comes."""
 
@@ -157,7 +175,7 @@ class Renderer:
             self.open.append(name)
         if self.hidden:
             return
-        if name in UNSEEN or attributes and _HIDDEN.search(attributes):
+        if name in UNSEEN or attributes and _hides(attributes):
             if name not in VOID:
                 self.hidden = len(self.open)
             return

@@ -94,6 +94,9 @@ def test_long_words_merge_like_short_ones():
         ("<html><head><title>t</title><body><p>Text", "Text"),
         ("<head><meta charset=utf-8><noscript><img src=a>no</noscript>\n<style>p {}</style><p>Text", "Text"),
         ("<head><title>t</title>\nText <b>on</b>", "Text on"),
+        ("<p style='backface-visibility: hidden'>a<p style='overflow: hidden !important'>b", "a\n\nb"),
+        ("<p class='nav hidden lg:block'>a<p title='the hidden cost'>b<p data-x='display: none'>c", "a\n\nb\n\nc"),
+        ("<p HIDDEN=''>a</p><p style='color: red; Display:none!important'>b</p><p style=visibility:hidden>c</p>d", "d"),
     ],
 )
 def test_page_text(page, text):
