@@ -14,8 +14,14 @@ from tableferry.workspace import materialize, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without a determinable one go."""
-    found = langid.predict(docs, langid.train(docs)).where(F.col("lang_pred") != langid.UNDETERMINED)
+    """Set ``lang`` to the predicted language; documents without a determinable one go.
+
+    Where no document has a label to learn from, all that hold letters stay as they are.
+    """
+    model = langid.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = langid.predict(docs, model).where(F.col("lang_pred") != langid.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

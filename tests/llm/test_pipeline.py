@@ -10,3 +10,8 @@ def test_every_stage_hands_on_documents(spark, sf0001):
     assert out.columns == [*columns, "token_ids", "decoded"]
     assert 0.5 * n < out.count() < n
     assert out.where("size(token_ids) = 0 or n_chars <> length(text)").count() == 0
+
+
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "12 - 3", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [(1, "Some text", None)]
