@@ -1,6 +1,7 @@
 """Column profiling: twenty facts about every column of a table.
 
-Columns of any number and type are profiled together, in at most two aggregates:
+Columns of any number and type are profiled together, in at most two aggregates (and one for the least values
+of whole numbers and decimals, where mean or deviation is asked for):
 
 * a **simple pass** - one global aggregate over the table as it is: NULL/NaN counts, white-space and
   empty strings, non-NULL counts, mean, sample standard deviation and extremes;
@@ -116,12 +117,11 @@ def _all_null(types: list[T.DataType]) -> Column:
 
 
 def _pivots(data: DataFrame, kinds: list[T.DataType]) -> list:
-    """A value near each whole-number or decimal column's others, to subtract before they become doubles."""
+    """The least value of each whole-number or decimal column, to subtract before its values become doubles."""
     whole = [i for i, t in enumerate(kinds) if isinstance(t, (T.IntegralType, T.DecimalType))]
     if not whole:
         return [None] * len(kinds)
-    first = data.select([F.col(f"c{i}") for i in whole]).limit(1000).agg(*[F.first(f"c{i}", True) for i in whole]).first()
-    found = dict(zip(whole, first))
+    found = dict(zip(whole, data.agg(*[F.min(f"c{i}") for i in whole]).first()))
     return [found.get(i) for i in range(len(kinds))]
 
 

@@ -114,6 +114,12 @@ def test_large_ids_keep_their_deviation_and_every_nan_counts(spark):
     assert (got["f"]["num_null"], got["d"]["num_null"]) == (0, 1000)
 
 
+def test_large_ids_after_many_nulls_keep_their_deviation(spark):
+    df = spark.range(0, 4000, 1, 1).selectExpr("if(id < 2000, null, 5000000000000 + 3 * id) as id")
+    got = P.profile(df, metrics=["stddev"]).first()
+    assert math.isclose(got["stddev"], statistics.stdev(range(0, 6000, 3)), rel_tol=1e-9)
+
+
 def test_approximate_distinct_counts(spark):
     df = spark.range(40000).selectExpr("id", "id % 97 as few", "if(id % 3 = 0, null, '') as text")
     got = {r[0]: r[1] for r in P.approx_distinct(df).collect()}
