@@ -92,6 +92,16 @@ class SpanHasher:
         return mix((self.sums[ends] - self.sums[starts]) * self._down[starts])
 
 
+def rolling_hashes(items: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive items (64-bit hashes themselves)."""
+    n = len(items)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(items * _powers(_MULTIPLIER, n), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _powers(_INVERSE, n)[: n - size + 1])
+
+
 def chunks(sizes: np.ndarray, most: int = CHUNK_BYTES):
     """Split consecutive texts of the given byte sizes into (first, past last) runs near ``most`` bytes."""
     first, total = 0, 0
@@ -110,12 +120,13 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every white-space separated word of the texts, A-Z folded.
+def word_hashes(texts: list[bytes], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every white-space separated word of the texts, A-Z folded unless ``fold`` is false.
 
     Returns the hashes in order and the number of words of each text.
     """
-    data = _FOLD[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
+    data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+    data = _FOLD[data] if fold else data
     space = _SPACE[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
