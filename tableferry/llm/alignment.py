@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +79,20 @@ def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter((i for x in ids for i in x), np.int64, sizes.sum()), sizes
+    return np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
+
+
+def _misspelled(pieces: list[str], tokens: list[bytes], sizes: np.ndarray, ids: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Whether the tokens of each piece are not its bytes with a space in front."""
+    whole = [f" {p}".encode() for p in pieces]
+    length = np.fromiter(map(len, whole), np.int64, len(whole))
+    owner = np.repeat(np.arange(len(n)), n)
+    wrong = np.bincount(owner, sizes[ids], len(n)) != length
+    joined = np.frombuffer(b"".join(map(tokens.__getitem__, ids[~wrong[owner]].tolist())), np.uint8)
+    whole = np.frombuffer(b"".join([w for w, x in zip(whole, wrong.tolist()) if not x]), np.uint8)
+    right = np.flatnonzero(~wrong)
+    wrong[right[np.searchsorted(np.cumsum(length[right]), np.flatnonzero(joined != whole), "right")]] = True
+    return wrong
 
 
 class Aligned:
@@ -89,12 +103,11 @@ class Aligned:
     """
 
     def __init__(self, pieces: list[str], a, b):
-        ids = [a.encode(pieces), b.encode(pieces)]
-        whole = [f" {p}".encode() for p in pieces]
-        spelled = lambda side, own: [b"".join(map(side.tokens.__getitem__, x)) for x in own]
-        self.good = np.array([x == y == z for x, y, z in zip(whole, spelled(a, ids[0]), spelled(b, ids[1]))], bool)
-        (ids_a, self.n_a), (ids_b, self.n_b) = (_flat([x if g else [] for x, g in zip(own, self.good)]) for own in ids)
-        sizes = [np.array([len(t) for t in side.tokens])[own] for side, own in ((a, ids_a), (b, ids_b))]
+        sizes = [np.fromiter(map(len, side.tokens), np.int64) for side in (a, b)]
+        coded = [_flat(side.encode(pieces)) for side in (a, b)]
+        self.good = ~np.logical_or(*(_misspelled(pieces, side.tokens, size, *x) for side, size, x in zip((a, b), sizes, coded)))
+        (ids_a, self.n_a), (ids_b, self.n_b) = ((ids[np.repeat(self.good, n)], n * self.good) for ids, n in coded)
+        sizes = [size[ids] for size, ids in zip(sizes, (ids_a, ids_b))]
         ends_a, ends_b = map(np.cumsum, sizes)
         starts_a, starts_b = ends_a - sizes[0], ends_b - sizes[1]
         self._group(ids_a, ids_b, starts_a, ends_a, starts_b, ends_b)

@@ -36,18 +36,21 @@ KEY = ["id", "mark"]
 
 
 def _runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """The runs of the texts: text, first window, number of windows and anchor; and how many words each text has."""
+    """The runs of the texts: text, first window, number of windows, anchor, and at how many places it has this."""
     hashes, n = word_hashes(texts, fold=False)
     count = np.maximum(n - WINDOW + 1, 0)
     doc = np.repeat(np.arange(len(texts)), count)
     if not len(doc):
-        return doc, doc, doc, doc.astype(np.uint64), n
+        return doc, doc, doc, doc.astype(np.uint64), doc
     start = np.arange(len(doc)) + np.repeat(np.cumsum(n) - n - np.cumsum(count) + count, count)
     grams = rolling_hashes(hashes, ANCHOR)
     at = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - ANCHOR + 1).argmin(axis=1)[start] + start
-    new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (doc[1:] != doc[:-1])))
+    anchor = grams[at]
+    other = np.append(True, doc[1:] != doc[:-1])
+    new = np.flatnonzero(other | np.append(True, anchor[1:] != anchor[:-1]))
+    places = np.add.reduceat(np.append(True, at[1:] != at[:-1]) | other, new, dtype=np.int64)
     first = start[new] - (np.cumsum(n) - n)[doc[new]]
-    return doc[new], first, np.diff(new, append=len(doc)), grams[at[new]], n
+    return doc[new], first, np.diff(new, append=len(doc)), anchor[new], places
 
 
 def _batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
@@ -59,28 +62,28 @@ def _batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Reco
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
-    """The anchor and first window of every run."""
+    """The first window of every run, its anchor and at how many ``places`` the run has this."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches, 2):
-            doc, first, _, anchor, _ = _runs(batch.column(2).to_pylist())
-            columns = [batch.column(0).take(pa.array(doc)), batch.column(1).take(pa.array(doc)), pa.array(first.astype(np.int32)), pa.array(anchor.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*KEY, "first", "anchor"])
+            doc, first, _, anchor, places = _runs(batch.column(2).to_pylist())
+            columns = [batch.column(0).take(pa.array(doc)), batch.column(1).take(pa.array(doc)), pa.array(first.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(places)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*KEY, "first", "anchor", "places"])
 
-    return docs.mapInArrow(run, "id long, mark long, first int, anchor long")
+    return docs.mapInArrow(run, "id long, mark long, first int, anchor long, places long")
 
 
 def _recurring_runs(docs: DataFrame) -> DataFrame:
     """The runs whose anchor recurs: place, ``words`` as one text, anchor and in how many ``shards`` this is split."""
     anchors = _anchors(docs)
-    recurring = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    recurring = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1")
     shards = F.ceil(F.col("n") / ANCHOR_RUNS).cast("int").alias("shards")
     found = anchors.join(recurring, "anchor").groupBy(KEY).agg(F.collect_set(F.struct("first", shards)).alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches, 2):
             texts = batch.column(2).to_pylist()
-            doc, first, windows, anchor, n = _runs(texts)
+            doc, first, windows, anchor, _ = _runs(texts)
             lists = batch.column(3)
             wanted = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False)) << 32
             flat = lists.flatten()
@@ -118,26 +121,35 @@ def _phrases(runs: DataFrame) -> DataFrame:
     return found.groupBy("place.id", "place.mark", "place.first").agg(F.collect_list("place.number").alias("phrases"))
 
 
+def _spelled(texts: list[list[bytes]]) -> list[str]:
+    """Each text with two characters for every word, from two alphabets, as an automaton is slow where many characters may follow."""
+    number: dict[bytes, int] = {}
+    coded = [[number.setdefault(w, len(number)) for w in words] for words in texts]
+    size = int(len(number) ** 0.5) + 1
+    spelled = [chr(i // size) + chr(size + i % size) for i in range(len(number))]
+    return ["".join(map(spelled.__getitem__, ids)) for ids in coded]
+
+
 def _locate(rows: pd.DataFrame) -> pd.DataFrame:
     """The words that phrases cover in a shard's runs, other than where they stand first."""
-    number: dict[bytes, int] = {}
-    texts = [tuple(number.setdefault(w, len(number)) for w in words.split()) for words in rows["words"]]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    texts = _spelled([words.split() for words in rows["words"]])
+    automaton = ahocorasick.Automaton()
     places = list(zip(rows["id"], rows["mark"], rows["first"]))
     for text, place, phrases in zip(texts, places, rows["phrases"]):
         for i in phrases if phrases is not None else ():
-            automaton.add_word(text[i : i + WINDOW], (*place, i))
+            automaton.add_word(text[2 * i : 2 * (i + WINDOW)], (*place, i))
     automaton.make_automaton()
     out = []
     for text, place, asked in zip(texts, places, rows["asked"]) if len(automaton) else ():
         start = end = -1
         for last, phrase in automaton.iter(text) if asked else ():
-            if phrase != (*place, last - WINDOW + 1):
-                if last - WINDOW + 1 > end:
+            at = last // 2 + 1 - WINDOW
+            if phrase != (*place, at):
+                if at > end:
                     if end >= 0:
                         out.append((*place, start, end))
-                    start = last - WINDOW + 1
-                end = last + 1
+                    start = at
+                end = at + WINDOW
         if end >= 0:
             out.append((*place, start, end))
     found = pd.DataFrame(out, columns=[*KEY, "first", "start", "end"]).astype("int64")

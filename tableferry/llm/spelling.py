@@ -32,60 +32,75 @@ def words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(F.regexp_extract_all(fold_ascii("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
 
 
-def _matrix(words: list[str], width: int) -> np.ndarray:
+def _matrix(words: list[str]) -> np.ndarray:
     """The words' code points, one row a word, padded with zeros."""
-    return np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
+    words = np.array(words, "U")
+    return words.view(np.uint32).reshape(len(words), -1)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Length of the common beginning of each row of ``a`` with each row of ``b``."""
-    same, length = np.ones((len(a), len(b)), bool), np.zeros((len(a), len(b)), np.uint16)
-    for i in range(a.shape[1]):
-        same &= a[:, i, None] == b[None, :, i]
+    same = a[:, 0, None] == b[:, 0]
+    length = same.astype(np.uint8)
+    for i in range(1, a.shape[1]):
+        same &= a[:, i, None] == b[:, i]
         length += same
     return length
 
 
-def near_words(asked: list[str], held: list[str], length: int, half: int = 0) -> np.ndarray:
-    """Which ``asked`` words, all ``length`` long, are one edit from which ``held`` words, as long or one shorter.
+class Block:
+    """Words with their code points from the front and from the back."""
 
-    Pairs whose common prefix is at least ``half`` long are left out, if ``half`` is given.
-    """
-    prefix = _common(_matrix(asked, length), _matrix(held, length))
-    back = lambda words: _matrix([w[::-1] for w in words], length)
-    suffix = _common(back(asked), back(held))
-    near = (prefix + suffix >= length - 1) & (prefix < length)
-    return near & (prefix < half) if half else near
+    def __init__(self, front: np.ndarray, back: np.ndarray):
+        self.front, self.back = front, back
+
+    @classmethod
+    def of(cls, words: list[str]) -> Block:
+        return cls(_matrix(words), _matrix([w[::-1] for w in words]))
+
+    def __getitem__(self, rows: np.ndarray) -> Block:
+        return Block(self.front[rows], self.back[rows])
+
+    def near(self, others: Block, length: int, half: int = 0) -> np.ndarray:
+        """Which of these words, all ``length`` long, are one edit from which others, as long or one shorter.
+
+        Pairs whose common prefix is at least ``half`` long are left out, if ``half`` is given.
+        """
+        prefix = _common(self.front[:, :length], others.front[:, :length])
+        near = prefix < (half or length)
+        near &= prefix + _common(self.back[:, :length], others.back[:, :length]) >= length - 1
+        return near
 
 
-def _best(near: np.ndarray, words: np.ndarray, others: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    """For each word, its near ``others`` counted, and the first of them; they are ordered from the best."""
-    some = near.any(axis=1)
-    first = near[some].argmax(axis=1)
-    return pd.DataFrame({"word": words[some], "n_near": near[some].sum(axis=1), "form": others[first], "form_n": counts[first]})
+def _best(near: np.ndarray, words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each word with near others: its number, how many these are, and the first; they are ordered from the best."""
+    some = np.flatnonzero(near.any(axis=1))
+    return np.stack([words[some], near[some].sum(axis=1), others[near[some].argmax(axis=1)]])
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Near words within each block pair of a group."""
-    rows = rows.sort_values(["half", "length", "side", "left", "right", "n", "word"], ascending=[True] * 5 + [False, True])
-    edges = np.flatnonzero((rows[["half", "length", "side", "left", "right"]].shift() != rows[["half", "length", "side", "left", "right"]]).any(axis=1))
-    words, n, tile = rows["word"].to_numpy(), rows["n"].to_numpy(), rows["tile"].to_numpy()
-    long = rows["word"].str.len().to_numpy() == rows["length"].to_numpy()
-    found = [pd.DataFrame({"word": [], "n_near": [], "form": [], "form_n": []})]
-    for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(rows)]):
-        length, side, left, right = rows[["length", "side", "left", "right"]].iloc[a] if b > a + 1 else (0, "", 0, 0)
-        asked = a + np.flatnonzero(long[a:b] & (tile[a:b] == left))
-        held = a + np.flatnonzero(tile[a:b] == right)
-        if b == a + 1 or not len(asked) or not len(held):
+    key = ["half", "length", "side", "left", "right"]
+    rows = rows.sort_values([*key, "n", "word"], ascending=[True] * 5 + [False, True], ignore_index=True)
+    edges = np.flatnonzero((rows[key].shift() != rows[key]).any(axis=1)).tolist()
+    words, n = rows["word"].to_numpy(), rows["n"].to_numpy()
+    long = (rows["word"].str.len() == rows["length"]).to_numpy()
+    asked, held = long & (rows["tile"] == rows["left"]).to_numpy(), (rows["tile"] == rows["right"]).to_numpy()
+    lengths, backward = rows["length"].to_list(), (rows["side"] == "end").to_list()
+    block = Block.of(words.tolist())
+    found = [np.zeros((3, 0), np.int64)]
+    for a, b in zip(edges, [*edges[1:], len(rows)]):
+        left, right = a + np.flatnonzero(asked[a:b]), a + np.flatnonzero(held[a:b])
+        if b == a + 1 or not len(left) or not len(right):
             continue
-        step = max(1, AT_ONCE // len(held))
-        for part in (asked[i : i + step] for i in range(0, len(asked), step)):
-            near = near_words(words[part].tolist(), words[held].tolist(), length, length // 2 if side == "end" else 0)
+        others, step = block[right], max(1, AT_ONCE // len(right))
+        for part in (left[i : i + step] for i in range(0, len(left), step)):
+            near = block[part].near(others, lengths[a], lengths[a] // 2 if backward[a] else 0)
             if near.any():
-                shorter = ~long[held]
-                found.append(_best(near, words[part], words[held], n[held]))
-                found.append(_best(near[:, shorter].T, words[held][shorter], words[part], n[part]))
-    return pd.concat(found).astype({"n_near": "int64", "form_n": "int64"})
+                shorter = ~long[right]
+                found += [_best(near, part, right), _best(near[:, shorter].T, right[shorter], part)]
+    word, n_near, form = np.concatenate(found, axis=1)
+    return pd.DataFrame({"word": words[word], "n_near": n_near, "form": words[form], "form_n": n[form]})
 
 
 def _nearest(counts: DataFrame) -> DataFrame:
