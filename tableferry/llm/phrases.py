@@ -2,7 +2,8 @@
 
 1. Every window of ``WINDOW`` words has an anchor, the ``ANCHOR`` words in it with the smallest hash, which equal windows
    share.  Neighbouring windows with one anchor form a run.  Only runs whose anchor recurs can repeat anything.
-2. The windows of those runs are counted.  One that recurs is a phrase, and its first place keeps it.
+2. The windows of those runs are counted, and the first place of one that recurs keeps it.  Neighbouring windows that
+   always recur together make up one phrase.
 3. Phrases are dealt into shards by their anchor, and each shard compiles an Aho-Corasick automaton over
    words.  All runs are streamed through the automaton of their anchor's shard, which locates every phrase in them.
 
@@ -35,6 +36,11 @@ NO_ID = (1 << 63) - 1
 KEY = ["id", "mark"]
 
 
+def _anchor_places(grams: np.ndarray) -> np.ndarray:
+    """The place of the smallest hash in every window, the first of equals."""
+    return np.lib.stride_tricks.sliding_window_view(grams, WINDOW - ANCHOR + 1).argmin(axis=1)
+
+
 def _runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The runs of the texts: text, first window, number of windows, anchor, and at how many places it has this."""
     hashes, n = word_hashes(texts, fold=False)
@@ -44,7 +50,7 @@ def _runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         return doc, doc, doc, doc.astype(np.uint64), doc
     start = np.arange(len(doc)) + np.repeat(np.cumsum(n) - n - np.cumsum(count) + count, count)
     grams = rolling_hashes(hashes, ANCHOR)
-    at = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - ANCHOR + 1).argmin(axis=1)[start] + start
+    at = _anchor_places(grams)[start] + start
     anchor = grams[at]
     other = np.append(True, doc[1:] != doc[:-1])
     new = np.flatnonzero(other | np.append(True, anchor[1:] != anchor[:-1]))
@@ -103,7 +109,10 @@ def _recurring_runs(docs: DataFrame) -> DataFrame:
 
 
 def _phrases(runs: DataFrame) -> DataFrame:
-    """Where recurring windows stand first: the run's place and the windows' numbers (``phrases``) within it."""
+    """Where recurring windows stand first: the run's place and its ``windows``, with a digest of all places of each.
+
+    A digest covers where the windows' anchors lie.  So neighbours with one anchor whose digests agree always occur together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches, 3):
@@ -111,14 +120,18 @@ def _phrases(runs: DataFrame) -> DataFrame:
             count = n - WINDOW + 1
             own = np.repeat(np.arange(len(n)), count)
             number = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
-            windows = rolling_hashes(hashes, WINDOW)[number + np.repeat(np.cumsum(n) - n, count)]
+            start = number + np.repeat(np.cumsum(n) - n, count)
+            windows = rolling_hashes(hashes, WINDOW)[start]
+            anchor = _anchor_places(rolling_hashes(hashes, ANCHOR))[start] + number + batch.column(2).to_numpy()[own]
             columns = [batch.column(i).take(pa.array(own)) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(number.astype(np.int32)), pa.array(windows.view(np.int64))], names=[*KEY, "first", "number", "window"])
+            made = [pa.array(x.astype(np.int32)) for x in (number, anchor)]
+            yield pa.RecordBatch.from_arrays([*columns, *made, pa.array(windows.view(np.int64))], names=[*KEY, "first", "number", "anchor", "window"])
 
-    windows = runs.select(*KEY, "first", "words").mapInArrow(run, "id long, mark long, first int, number int, window long")
-    place = F.struct(*KEY, "first", "number")
-    found = windows.groupBy("window").agg(F.min(place).alias("place"), F.max(place).alias("last")).where("place <> last")
-    return found.groupBy("place.id", "place.mark", "place.first").agg(F.collect_list("place.number").alias("phrases"))
+    windows = runs.select(*KEY, "first", "words").mapInArrow(run, "id long, mark long, first int, number int, anchor int, window long")
+    place = F.struct(*KEY, "first", "number", "anchor")
+    digest = F.bit_xor(F.xxhash64(*KEY, "anchor")).alias("digest")
+    found = windows.groupBy("window").agg(F.min(place).alias("place"), F.max(place).alias("last"), digest).where("place <> last")
+    return found.groupBy("place.id", "place.mark", "place.first").agg(F.sort_array(F.collect_list(F.struct("place.number", "place.anchor", "digest"))).alias("windows"))
 
 
 def _spelled(texts: list[list[bytes]]) -> list[str]:
@@ -130,30 +143,41 @@ def _spelled(texts: list[list[bytes]]) -> list[str]:
     return ["".join(map(spelled.__getitem__, ids)) for ids in coded]
 
 
+def _stretches(windows: list[dict]) -> Iterator[tuple[int, int]]:
+    """First and past last word of the phrases that a run's recurring windows make up."""
+    start, before = 0, None
+    for w in windows:
+        now = w["number"], w["anchor"], w["digest"]
+        if before is None or now != (before[0] + 1, *before[1:]):
+            if before:
+                yield start, before[0] + WINDOW
+            start = now[0]
+        before = now
+    yield start, before[0] + WINDOW
+
+
 def _locate(rows: pd.DataFrame) -> pd.DataFrame:
     """The words that phrases cover in a shard's runs, other than where they stand first."""
-    texts = _spelled([words.split() for words in rows["words"]])
+    same, distinct = pd.factorize(rows["words"])
+    texts = _spelled([words.split() for words in distinct])
     automaton = ahocorasick.Automaton()
     places = list(zip(rows["id"], rows["mark"], rows["first"]))
-    for text, place, phrases in zip(texts, places, rows["phrases"]):
-        for i in phrases if phrases is not None else ():
-            automaton.add_word(text[2 * i : 2 * (i + WINDOW)], (*place, i))
+    for text, place, windows in zip(same.tolist(), places, rows["windows"]):
+        for start, end in _stretches(windows) if windows is not None else ():
+            automaton.add_word(texts[text][2 * start : 2 * end], (end - start, (*place, start)))
+    if not len(automaton):
+        return pd.DataFrame({name: [] for name in (*KEY, "start", "end")}, dtype="int64")
     automaton.make_automaton()
+    hits = [[(last // 2 + 1 - size, size, phrase) for last, (size, phrase) in automaton.iter(text)] for text in texts]
     out = []
-    for text, place, asked in zip(texts, places, rows["asked"]) if len(automaton) else ():
-        start = end = -1
-        for last, phrase in automaton.iter(text) if asked else ():
-            at = last // 2 + 1 - WINDOW
-            if phrase != (*place, at):
-                if at > end:
-                    if end >= 0:
-                        out.append((*place, start, end))
-                    start = at
-                end = at + WINDOW
-        if end >= 0:
-            out.append((*place, start, end))
-    found = pd.DataFrame(out, columns=[*KEY, "first", "start", "end"]).astype("int64")
-    return pd.DataFrame({"id": found["id"], "mark": found["mark"], "start": found["first"] + found["start"], "end": found["first"] + found["end"]})
+    for text, place, asked in zip(same.tolist(), places, rows["asked"]):
+        found = sorted((at, at + size) for at, size, phrase in hits[text] if phrase != (*place, at)) if asked else []
+        for at, end in found:
+            if out and out[-1][0] == place and at <= out[-1][2]:
+                out[-1][2] = max(end, out[-1][2])
+            else:
+                out.append([place, at, end])
+    return pd.DataFrame([(*place[:2], place[2] + at, place[2] + end) for place, at, end in out], columns=[*KEY, "start", "end"]).astype("int64")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -172,9 +196,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     phrases = materialize(_phrases(runs), spark, "phrases")
     shards = 1 + runs.count() // SHARD_RUNS
     own = F.pmod(F.xxhash64(*KEY, "first"), "shards").cast("int")
-    every = F.when(F.col("phrases").isNull(), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shards") - 1))
+    every = F.when(F.col("windows").isNull(), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shards") - 1))
     dealt = runs.join(phrases, [*KEY, "first"], "left").withColumn("own", own).withColumn("part", F.explode(every))
-    dealt = dealt.select(*KEY, "first", "words", "phrases", (F.col("part") == F.col("own")).alias("asked"), F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard"))
+    dealt = dealt.select(*KEY, "first", "words", "windows", (F.col("part") == F.col("own")).alias("asked"), F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard"))
     spans = dealt.groupBy("shard").applyInPandas(_locate, "id long, mark long, start long, end long")
     spans = materialize(spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), spark, "repeated-passages")
 
