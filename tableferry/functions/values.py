@@ -107,3 +107,9 @@ def null_or_nan(c: Column, dt: T.DataType) -> Column:
     if is_floating(dt):
         return c.isNull() | F.isnan(c)
     return c.isNull()
+
+
+def utc_month(timestamp: str) -> Column:
+    """The first day of a timestamp's calendar month in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_micros(F.col(timestamp)) / 86_400_000_000).cast("int")
+    return F.trunc(F.date_from_unix_date(day), "month")

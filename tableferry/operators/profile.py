@@ -19,6 +19,7 @@ written as text only at the very end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ def _pivots(data: DataFrame, kinds: list[T.DataType]) -> list:
 
 
 def _simple_pass(data: DataFrame, kinds: list[T.DataType], wanted: set[str]) -> DataFrame:
-    """Per column, in one aggregate over the table as it is: counts, moments and extremes.
+    """Per column, counts, moments and extremes, in one aggregate over the table for every ``CHUNK`` columns.
 
     Moments of whole numbers and decimals are taken of exact differences from a value of the column, so
     large ids lose no digits.
@@ -134,9 +135,11 @@ def _simple_pass(data: DataFrame, kinds: list[T.DataType], wanted: set[str]) ->
     moments = wanted & {"mean", "stddev"}
     pivots = _pivots(data, kinds) if moments else [None] * len(kinds)
     chosen = [m for m in SIMPLE_METRICS if m in wanted]
-    aggs, rows = [], []
     none = F.lit(None)
+    parts = []
     for i, (t, pivot) in enumerate(zip(kinds, pivots)):
+        if i % CHUNK == 0:
+            parts.append((aggs := [], rows := []))
         c = F.col(f"c{i}")
         number, base = None, F.lit(0.0)
         if moments:
@@ -159,7 +162,7 @@ def _simple_pass(data: DataFrame, kinds: list[T.DataType], wanted: set[str]) ->
         kind = lambda m: "double" if m in ("mean", "stddev") else "string" if m in ("min", "max") else "long"
         aggs += [made[m]().cast(kind(m)).alias(f"{m}_{i}") for m in chosen]
         rows.append(F.struct(F.lit(i).alias("pos"), *[F.col(f"{m}_{i}").alias(m) for m in chosen]))
-    return data.agg(*aggs).select(F.inline(F.array(*rows)))
+    return reduce(DataFrame.unionByName, [data.agg(*aggs).select(F.inline(F.array(*rows))) for aggs, rows in parts])
 
 
 def _text(struct_col: str, types: list[T.DataType]) -> Column:

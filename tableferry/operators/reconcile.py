@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tableferry.functions.sampling import in_sample
 from tableferry.functions.types import common_type
-from tableferry.functions.values import canonical, col
+from tableferry.functions.values import canonical, col, is_floating
 
 SRC = "__tf_src_copies"
 TGT = "__tf_tgt_copies"
@@ -339,3 +339,47 @@ def not_null_violations(df: DataFrame, not_null_columns: Sequence[str]) -> DataF
     counts = df.agg(*[F.count_if(col(c).isNull()).cast("long").alias(f"n{i}") for i, c in enumerate(present)])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_rows")) for i, c in enumerate(present)])
     return counts.select(F.inline(rows)).withColumn("violated", F.col("null_rows") > 0)
+
+
+def _cause(name: str, kind: T.DataType) -> Column:
+    """What happened to a value between ``s`` and ``t``, two rows; NULL if nothing did."""
+    source, target = (canonical(F.col(side)[name], kind) for side in ("s", "t"))
+    found = F.when(source.eqNullSafe(target), F.lit(None))
+    if isinstance(kind, T.StringType):
+        found = found.when((source == "") & target.isNull(), "emptied")
+    if is_floating(kind):
+        found = found.when(F.isnan(source) & target.isNull(), "nan_lost")
+    found = found.when(target.isNull(), "lost").when(source.isNull(), "filled")
+    if isinstance(kind, T.StringType):
+        bare = lambda c: F.regexp_replace(c, r"(?U)\A\s++|\s++\z", "")
+        found = found.when(bare(source) == bare(target), "trimmed")
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        found = found.when(F.date_trunc("second", source) == target, "fraction_lost")
+    return found.otherwise("changed")
+
+
+def drift_causes(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """How the values of each column changed on the way from ``source`` to ``target``, counted by cause.
+
+    Each target row is compared with the source row of its key; those without one are left out, and source rows that share
+    a key are taken for copies.  The first cause that fits counts: 'emptied' ('' became NULL), 'nan_lost', 'lost' (another value
+    became NULL), 'filled', 'trimmed' (white space at the ends), 'fraction_lost' (of a second), else 'changed'.  ``num_values`` counts
+    target rows, ``num_keys`` distinct keys.
+    """
+    fields = [f for f in source.schema.fields if f.name != key]
+    rows = lambda df, side: df.select(col(key).alias("k"), F.struct(*[col(f.name) for f in fields]).alias(side))
+    pairs = rows(target, "t").join(rows(source.dropDuplicates([key]), "s"), "k")
+    causes = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _cause(f.name, f.dataType).alias("cause")) for f in fields])
+    found = pairs.select("k", F.inline(F.filter(causes, lambda c: c["cause"].isNotNull())))
+    by_key = found.groupBy("column_name", "cause", "k").agg(F.count(F.lit(1)).alias("n"))
+    return by_key.groupBy("column_name", "cause").agg(F.sum("n").alias("num_values"), F.count(F.lit(1)).alias("num_keys"))
+
+
+def totals(source: DataFrame, target: DataFrame, groups: dict[str, Column], amount: str) -> DataFrame:
+    """Rows and exact sums of ``amount`` on both sides for every group that either has, with the difference of the sums."""
+    rows = lambda df, side: df.select(*[c.alias(name) for name, c in groups.items()], F.lit(side).alias("side"), col(amount).alias("amount"))
+    of = lambda side: F.col("side") == side
+    total = lambda side: F.coalesce(F.sum(F.when(of(side), F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias(f"{side}_amount")
+    both = rows(source, "source").unionByName(rows(target, "target")).groupBy(*groups)
+    found = both.agg(*[F.count_if(of(s)).alias(f"{s}_rows") for s in ("source", "target")], total("source"), total("target"))
+    return found.withColumn("difference", (F.col("source_amount") - F.col("target_amount")).cast("decimal(28,2)"))

@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.functions.values import utc_month
 from tableferry.operators import catalog, ledger, meaning, profile, reconcile, schema, scope
 from tableferry.plans import ddl, migrate
 from tableferry.sources import lake, manifest
@@ -238,6 +239,17 @@ def recon_key_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.key_differences(*_payments(spark, tables_dir), key=PAYMENTS_KEY)
 
 
+def drift_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What happened to the payments' values on the way to their copy."""
+    return reconcile.drift_causes(*_payments(spark, tables_dir), key=PAYMENTS_KEY)
+
+
+def recon_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and amounts per month and currency, in the source and in its copy."""
+    groups = {"month": utc_month("created_at"), "currency": F.col("currency")}
+    return reconcile.totals(*_payments(spark, tables_dir), groups, "amount")
+
+
 def recon_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     src, _ = _payments(spark, tables_dir)
     return reconcile.hash_sample(src, PAYMENTS_KEY, seed=123, fraction=0.1)

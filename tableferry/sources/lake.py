@@ -127,10 +127,25 @@ def _from_folder(c: Column) -> Column:
     return F.when(c.rlike(f"\\A({_NULL_FOLDER})?%+\\z"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
+def stored_names(names: Sequence[str]) -> list[str]:
+    """The names under which columns are stored: their own, with a number where another differs from them only in case."""
+    taken = {n.lower() for n in names}
+    seen: set[str] = set()
+    out = []
+    for name in names:
+        stored, n = name, 2
+        while stored.lower() in seen or stored != name and stored.lower() in taken:
+            stored, n = f"{name}_{n}", n + 1
+        seen.add(stored.lower())
+        out.append(stored)
+    return out
+
+
 class LakeTable:
     """A table in a lake folder: ``<path>/data`` holds the rows, ``<path>/definition.json`` the schema.
 
-    ``name`` is the table's (namespace, table), kept in its definition.
+    ``name`` is the table's (namespace, table), kept in its definition.  Columns may differ only in the case of their names;
+    they are stored under other names, and paired by position where a name does not tell them apart.
     """
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", name: tuple[str, str] | None = None):
@@ -186,9 +201,15 @@ class LakeTable:
     def partition_by(self) -> list[str]:
         return self.definition()[1]
 
+    def _stored(self) -> tuple[T.StructType, list[str]]:
+        """The schema and partition columns by the names that they are stored under."""
+        schema, parts = self.definition()
+        names = dict(zip(schema.fieldNames(), stored_names(schema.fieldNames())))
+        return T.StructType([T.StructField(names[f.name], f.dataType, f.nullable) for f in schema.fields]), [names[p] for p in parts]
+
     def truncate(self) -> None:
         """Remove every row and keep the definition; returns once the table is empty."""
-        schema, parts = self.definition()
+        schema, parts = self._stored()
         empty = self.spark.createDataFrame([], schema)
         writer = empty.write.format(self.fmt).mode("overwrite")
         if parts:
@@ -197,19 +218,19 @@ class LakeTable:
 
     def write(self, df: DataFrame, mode: str = "append") -> None:
         """Write rows, columns taken by name and cast to the table's types."""
-        schema, parts = self.definition()
+        schema, parts = self._stored()
+        if self.schema.names != schema.names and df.columns == self.schema.names:
+            df = df.toDF(*schema.names)
         rows = df.select([col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        rows = rows.select([_to_folder(col(f.name)).alias(f.name) if self._in_folder(f) else col(f.name) for f in schema.fields])
+        rows = rows.select([_to_folder(col(f.name)).alias(f.name) if f.name in parts and isinstance(f.dataType, T.StringType) else col(f.name) for f in schema.fields])
         write_path(rows, self.data_path, mode, parts, self.fmt)
 
-    def _in_folder(self, field: T.StructField) -> bool:
-        return field.name in self.partition_by and isinstance(field.dataType, T.StringType)
-
     def read(self) -> DataFrame:
-        rows = read_lake(self.spark, self.data_path, self.schema, self.fmt)
-        return rows.select(
-            [_from_folder(col(f.name)).alias(f.name) if self._in_folder(f) else col(f.name) for f in self.schema.fields]
-        )
+        schema, parts = self._stored()
+        in_folder = lambda f: f.name in parts and isinstance(f.dataType, T.StringType)
+        rows = read_lake(self.spark, self.data_path, schema, self.fmt)
+        rows = rows.select([_from_folder(col(f.name)).alias(f.name) if in_folder(f) else col(f.name) for f in schema.fields])
+        return rows if schema.names == self.schema.names else rows.toDF(*self.schema.names)
 
 
 def definitions(spark: SparkSession, root: str) -> DataFrame:
