@@ -23,13 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.common import word_hashes
+from tableferry.llm.common import chunks, word_hashes
 from tableferry.llm.langid import held_out
 from tableferry.workspace import materialize, read_table
 
-#: Absolute discount of seen bigrams; hash of the boundary token; text bytes and documents sent at once.
+#: Absolute discount of seen bigrams; hash of the boundary token; text bytes and documents sent at once, and bytes hashed at once.
 DISCOUNT, BOUNDARY = 0.75, np.uint64(0x5851F42D4C957F2D)
-BATCH_BYTES, BATCH_DOCUMENTS = 12_000_000, 60_000
+BATCH_BYTES, BATCH_DOCUMENTS, HASHED_BYTES = 12_000_000, 60_000, 1_500_000
 
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 #: The place of the n-th set bit of each byte, from the lowest.
@@ -141,7 +141,8 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def _send(texts: list[bytes], learned: np.ndarray, ids: list, batch: int, shards: int) -> Iterator[dict]:
     """The bigrams of a batch by shard: distinct pairs, and the documents in which each occurs."""
-    hashes, n = word_hashes(texts)
+    # Hashing takes many times a text's size, so it goes in small steps; the batch stays large to merge more pairs.
+    hashes, n = (np.concatenate(x) for x in zip(*(word_hashes(texts[i:j]) for i, j in chunks(np.array([len(t) for t in texts]), HASHED_BYTES))))
     ends = np.cumsum(n)
     words = np.insert(hashes, ends, BOUNDARY)
     contexts = np.insert(hashes, ends - n, BOUNDARY)
