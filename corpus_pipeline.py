@@ -13,6 +13,22 @@ from tableferry.llm import bpe, decontaminate, langid, line_templates, near_dup
 from tableferry.workspace import materialize, read_table
 
 
+#: The columns that stages read or change; further ones are carried along under names that no stage uses.
+DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def _carried(docs: DataFrame) -> dict[str, str]:
+    return {name: name if name in DOCUMENT else f"carried_{i}" for i, name in enumerate(docs.columns)}
+
+
+def _own(docs: DataFrame) -> DataFrame:
+    return docs.withColumnsRenamed(_carried(docs))
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select([F.col(now).alias(name) for name, now in _carried(docs).items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; documents without a determinable one go.
 
@@ -21,24 +37,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = langid.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = langid.predict(docs, model).where(F.col("lang_pred") != langid.UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = langid.predict(_own(docs), model).where(F.col("lang_pred") != langid.UNDETERMINED)
+    return _restored(found.withColumn("lang", F.col("lang_pred")), docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut boilerplate lines out of the texts; documents that hold nothing else go."""
-    cleaned = line_templates.drop_boilerplate(docs).where("n_dropped = 0 or trim(text) <> ''")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = line_templates.drop_boilerplate(_own(docs)).where("n_dropped = 0 or trim(text) <> ''")
+    return _restored(cleaned.withColumn("n_chars", F.length("text").cast("long")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_dup.drop_near_duplicates(docs).select(docs.columns)
+    return _restored(near_dup.drop_near_duplicates(_own(docs)), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which a passage of the benchmark occurs."""
-    return decontaminate.drop_leaking(docs, read_table(spark, tables_dir, "benchmark")).select(docs.columns)
+    return _restored(decontaminate.drop_leaking(_own(docs), read_table(spark, tables_dir, "benchmark")), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
