@@ -226,10 +226,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialize(links, spark, "links")
 
     links = links.union(_links_across(buckets, links, docs))
-    copies = signed.where("n_shingles > 0 and doc_id is not null").join(alike.select("n_shingles", "sums", "id"), ["n_shingles", "sums"])
-    links = links.union(copies.where("doc_id <> id").select("id", "doc_id"))
-    group = components(links).select(F.col("id").alias("doc_id"), "component")
-    return signed.join(group, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    # Only one document of each set takes part in the links, however many copies it has.
+    filled = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    named = signed.where(filled).join(alike.select("n_shingles", "sums", "id"), ["n_shingles", "sums"]).select("doc_id", "n_shingles", "id")
+    named = materialize(named, spark, "set-members")
+    shared = named.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a <> last")
+    links = links.union(shared.join(named, "doc_id").where("id <> a").select("a", "id"))
+    group = components(links)
+    rest = signed.where(~filled).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return named.join(group, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")).union(rest)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
