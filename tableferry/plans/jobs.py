@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.values import utc_month
-from tableferry.operators import catalog, ledger, meaning, profile, reconcile, schema, scope
+from tableferry.operators import catalog, discover, ledger, meaning, profile, reconcile, schema, scope
 from tableferry.plans import ddl, migrate
 from tableferry.sources import lake, manifest
 from tableferry.sources.endpoints import LakeEndpoint
@@ -244,6 +244,20 @@ def drift_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.drift_causes(*_payments(spark, tables_dir), key=PAYMENTS_KEY)
 
 
+def find_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns that identify a row in three tables that declare no key."""
+    found = [
+        discover.find_keys(read_table(spark, tables_dir, name)).select(F.lit(name).alias("table_name"), "key_columns", "num_columns")
+        for name in ("wh_payments", "orders", "lineitem")
+    ]
+    return found[0].union(found[1]).union(found[2])
+
+
+def json_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the devices' state column holds."""
+    return discover.json_structure(read_table(spark, tables_dir, "wh_devices"), "state")
+
+
 def recon_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments and amounts per month and currency, in the source and in its copy."""
     groups = {"month": utc_month("created_at"), "currency": F.col("currency")}
