@@ -8,6 +8,7 @@ list items marked and indented, preformatted text as it is, and the cells of a t
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -112,6 +113,7 @@ class Renderer:
 
     def __init__(self):
         self.open: list[str] = []
+        self.number: Counter[str] = Counter()  # of open elements by name, so that deep pages are searched only if need be
         self.hidden = 0  # the depth at which hiding began
         self.flows = [_Flow()]
         self.lists: list[int | None] = []
@@ -143,12 +145,17 @@ class Renderer:
                 self.text(page[at : close.start()])
                 at = close.start()
         while self.open:
-            self._end(self.open.pop())
+            self._pop()
         return "".join(self.flows[0].parts)
 
+    def _pop(self) -> None:
+        name = self.open.pop()
+        self.number[name] -= 1
+        self._end(name)
+
     def _end_head(self) -> None:
         while self.open and self.open[-1] == "head":
-            self._end(self.open.pop())
+            self._pop()
 
     def text(self, text: str) -> None:
         if self.hidden and self.open[-1] == "head" and not text.isspace():
@@ -162,7 +169,7 @@ class Renderer:
         closed, beyond = IMPLIED.get(name, ((), ()))
         if name in CLOSES_P:
             closed, beyond = {*closed, "p"}, {*beyond, "table", "td", "th", "li", "dd", "button"} - {name, *closed}
-        if closed:
+        if any(self.number[x] for x in closed):
             depth = len(self.open)
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i] in beyond:
@@ -170,9 +177,10 @@ class Renderer:
                 if self.open[i] in closed:
                     depth = i
             while len(self.open) > depth:
-                self._end(self.open.pop())
+                self._pop()
         if name not in VOID:
             self.open.append(name)
+            self.number[name] += 1
         if self.hidden:
             return
         if name in UNSEEN or attributes and _hides(attributes):
@@ -203,15 +211,17 @@ class Renderer:
             self.flows.append(_Flow())
 
     def close(self, name: str) -> None:
-        if name == "p" and "p" not in self.open:
+        if name == "p" and not self.number["p"]:
             self.start("p", "")
-        if name not in self.open:
+        if not self.number[name]:
             return
-        depth = len(self.open) - 1 - self.open[::-1].index(name)
+        depth = len(self.open) - 1
+        while self.open[depth] != name:
+            depth -= 1
         if name not in ("table", "html", "body") and "table" in self.open[depth + 1 :]:
             return
         while len(self.open) > depth:
-            self._end(self.open.pop())
+            self._pop()
 
     def _end(self, name: str) -> None:
         if self.hidden:

@@ -109,9 +109,9 @@ def _recurring_runs(docs: DataFrame) -> DataFrame:
 
 
 def _phrases(runs: DataFrame) -> DataFrame:
-    """Where recurring windows stand first: the run's place and its ``windows``, with a digest of all places of each.
+    """Where recurring windows stand first: the run's place and its ``windows``, with two digests of all places of each.
 
-    A digest covers where the windows' anchors lie.  So neighbours with one anchor whose digests agree always occur together.
+    The digests cover where the windows' anchors lie.  So neighbours with one anchor whose digests agree always occur together.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +129,11 @@ def _phrases(runs: DataFrame) -> DataFrame:
 
     windows = runs.select(*KEY, "first", "words").mapInArrow(run, "id long, mark long, first int, number int, anchor int, window long")
     place = F.struct(*KEY, "first", "number", "anchor")
-    digest = F.bit_xor(F.xxhash64(*KEY, "anchor")).alias("digest")
-    found = windows.groupBy("window").agg(F.min(place).alias("place"), F.max(place).alias("last"), digest).where("place <> last")
-    return found.groupBy("place.id", "place.mark", "place.first").agg(F.sort_array(F.collect_list(F.struct("place.number", "place.anchor", "digest"))).alias("windows"))
+    at = F.xxhash64(*KEY, "anchor")
+    # Equal pairs cancel each other in the first digest, but not in the second.
+    digests = F.bit_xor(at).alias("mixed"), F.sum(at.bitwiseAND(F.lit(0xFFFFFFFF))).alias("added")
+    found = windows.groupBy("window").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"), *digests).where("n > 1")
+    return found.groupBy("place.id", "place.mark", "place.first").agg(F.sort_array(F.collect_list(F.struct("place.number", "place.anchor", "mixed", "added"))).alias("windows"))
 
 
 def _spelled(texts: list[list[bytes]]) -> list[str]:
@@ -147,7 +149,7 @@ def _stretches(windows: list[dict]) -> Iterator[tuple[int, int]]:
     """First and past last word of the phrases that a run's recurring windows make up."""
     start, before = 0, None
     for w in windows:
-        now = w["number"], w["anchor"], w["digest"]
+        now = w["number"], w["anchor"], w["mixed"], w["added"]
         if before is None or now != (before[0] + 1, *before[1:]):
             if before:
                 yield start, before[0] + WINDOW

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,10 @@ def test_page_text_keeps_every_visible_word(spark, sf0001):
     out = html_text.extract_text(pages.withColumn("text", F.lit(0)))
     assert out.count() == pages.count()
     assert out.where("text is null or text rlike '</?(p|div|td)>'").count() == 0
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    start = time.process_time()
+    assert html_text.extract("<div>" * 40_000 + "x" + "</div>" * 40_000) == "x"
+    assert html_text.extract("<b><div>" * 20_000 + "y") == "y"
+    assert time.process_time() - start < 10
