@@ -244,6 +244,12 @@ def drift_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.drift_causes(*_payments(spark, tables_dir), key=PAYMENTS_KEY)
 
 
+def find_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key that each column of the order tables refers to, and the rows that it leaves orphaned."""
+    names = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem"]
+    return discover.find_references({name: read_table(spark, tables_dir, name) for name in names})
+
+
 def find_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The columns that identify a row in three tables that declare no key."""
     found = [

@@ -1,11 +1,14 @@
 """Streaming jobs survive a stop and restart and let late events correct the state."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tableferry.operators import ledger as L
 from tableferry.operators.reconcile import reconcile
 from tableferry.streaming import audit as S
 from tableferry.streaming import copy as C
+from tableferry.streaming.changes import ChangedTable, apply_changes_stream
 from tableferry.workspace import work_area
 
 
@@ -42,3 +45,29 @@ def test_audit_stream_keeps_highest_seq_despite_late_and_repeated_events(spark):
     assert state == {("s", "t"): (3, "F"), ("s", "u"): (1, "N")}
     prog = S.read_view(spark, prog_out).collect()
     assert [(r["run_id"], r["num_tables"], r["finished"], r["not_started"]) for r in prog] == [(1, 2, 1, 1)]
+
+
+def test_changes_in_any_order_leave_the_highest_version(spark):
+    rng = random.Random(7)
+    kind = "id bigint, `a.b` array<struct<x:int>>, version int, deleted boolean"
+    changes = [(k, None if v % 3 == 0 else [(v,), (k,)], v, v == 4) for k in [*range(30), None] for v in range(rng.randint(1, 6))]
+    want = {}
+    for k, row, v, deleted in changes:
+        want[k] = (row, deleted)
+    want = {k: row for k, (row, deleted) in want.items() if not deleted}
+    landing, target, ckpt = (work_area(spark, p) for p in ("c-landing", "c-target", "c-ckpt"))
+    feed = changes * 2
+    rng.shuffle(feed)
+    for at in range(0, len(feed), 60):
+        part = spark.createDataFrame(feed[at : at + 60], kind)
+        part.coalesce(1).write.mode("append").parquet(landing)
+        table = ChangedTable(spark, target, part.schema, ["id"])
+        apply_changes_stream(spark.readStream.schema(part.schema).parquet(landing), table, ckpt).awaitTermination()
+    found = {r["id"]: r["a.b"] and [tuple(x) for x in r["a.b"]] for r in table.read().collect()}
+    assert found == want
+    # A batch that is redone changes nothing, and a step that was left unfinished is not read.
+    table.apply(spark.createDataFrame(feed[:60], kind))
+    spark.createDataFrame([(99, None, 9, False)], kind).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/step-900-900")
+    assert {r["id"] for r in table.read().collect()} == set(want)
+    assert len(table._steps()) < 5
+    assert ChangedTable(spark, work_area(spark, "none"), part.schema, ["id"]).read().isEmpty()
