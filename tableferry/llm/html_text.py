@@ -3,6 +3,7 @@
 A tree builder reads tags, closes elements whose end tags are left out, and reports what opens and closes.
 The renderer writes all text that a browser would show: blocks on lines of their own, paragraphs apart,
 list items marked and indented, preformatted text as it is, and the cells of a table in aligned columns.
+What is closed or hidden is left out: dialogs and details that are not open, and elements hidden by attribute or style.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,8 @@ _TAG = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-#: Found in the attributes of every hidden element, and of some others.
-_MAYBE_HIDDEN = re.compile("hidden|none", re.I)
+#: Found in the attributes of every element that hides or shows its text, and of some others.
+_MAYBE_HIDDEN = re.compile("hidden|none|visibility", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
@@ -48,17 +50,24 @@ IMPLIED = {
 #: Elements that may stand in a page's head; any other, and text, ends a head without an end tag.
 HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 CLOSES_P = BLOCKS - {"html", "body", "option", "legend", "summary"}
-#: A table's column is as wide as its widest cell of up to this many characters.
-COLUMN_WIDTH = 40
+#: Values of the style ``visibility``, and whether they show text.
+VISIBILITY = {"visible": True, "initial": True, "hidden": False, "collapse": False}
+#: A table's columns are aligned unless that takes over this many times the characters of its text.
+PADDING = 50
 
 
-def _hides(attributes: str) -> bool:
-    """Whether an element with these attributes is hidden, by the attribute ``hidden`` or by its style."""
-    if not _MAYBE_HIDDEN.search(attributes):
-        return False
+def _attributes(text: str) -> dict[str, str]:
     found: dict[str, str] = {}
-    for name, *values in _ATTRIBUTE.findall(attributes):
+    for name, *values in _ATTRIBUTE.findall(text):
         found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _display(attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element with these attributes is taken out of the page, and whether it shows or hides its text (None: as around it)."""
+    if not _MAYBE_HIDDEN.search(attributes):
+        return False, None
+    found = _attributes(attributes)
     style: dict[str, tuple[bool, str]] = {}
     for declaration in unescape(found.get("style", "")).lower().split(";"):
         name, _, value = declaration.partition(":")
@@ -67,7 +76,7 @@ def _hides(attributes: str) -> bool:
         if mark or not style.get(name, (False, ""))[0]:
             style[name] = bool(mark), value.strip()
     display = style.get("display", (False, "none" if "hidden" in found else ""))[1]
-    return display == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+    return display == "none", VISIBILITY.get(style.get("visibility", (False, ""))[1])
 
 
 class _Flow:
@@ -114,7 +123,9 @@ class Renderer:
     def __init__(self):
         self.open: list[str] = []
         self.number: Counter[str] = Counter()  # of open elements by name, so that deep pages are searched only if need be
-        self.hidden = 0  # the depth at which hiding began
+        self.hidden = 0  # the depth at which an element was taken out of the page
+        self.shows: list[tuple[int, bool]] = []  # depths from which on text is shown or not, by visibility
+        self.closed: list[list[int]] = []  # depths of closed details, and how many summaries they had
         self.flows = [_Flow()]
         self.lists: list[int | None] = []
         self.tables: list[list[list[str]]] = []
@@ -160,8 +171,29 @@ class Renderer:
     def text(self, text: str) -> None:
         if self.hidden and self.open[-1] == "head" and not text.isspace():
             self._end_head()
-        if not self.hidden:
-            self.flows[-1].write(unescape(text) if "&" in text else text, bool(self.kept))
+        if self.hidden or self.closed and self.closed[-1][0] == len(self.open):
+            return
+        if self.shows and not self.shows[-1][1]:
+            self.flows[-1].space = True  # text that is not shown still takes its place
+            return
+        self.flows[-1].write(unescape(text) if "&" in text else text, bool(self.kept))
+
+    def _removed(self, name: str, attributes: str) -> bool:
+        """Whether the element just opened is no part of the page; notes what it shows of its text otherwise."""
+        if name in UNSEEN or name == "dialog" and "open" not in _attributes(attributes):
+            return True
+        if self.closed and name not in VOID and self.closed[-1][0] == len(self.open) - 1:
+            self.closed[-1][1] += name == "summary"
+            if name != "summary" or self.closed[-1][1] > 1:
+                return True
+        removed, shows = _display(attributes) if attributes else (False, None)
+        if removed or name in VOID:
+            return removed
+        if shows is not None:
+            self.shows.append((len(self.open), shows))
+        if name == "details" and "open" not in _attributes(attributes):
+            self.closed.append([len(self.open), 0])
+        return False
 
     def start(self, name: str, attributes: str) -> None:
         if name not in HEAD:
@@ -183,7 +215,7 @@ class Renderer:
             self.number[name] += 1
         if self.hidden:
             return
-        if name in UNSEEN or attributes and _hides(attributes):
+        if self._removed(name, attributes):
             if name not in VOID:
                 self.hidden = len(self.open)
             return
@@ -228,6 +260,10 @@ class Renderer:
             if len(self.open) < self.hidden:
                 self.hidden = 0
             return
+        if self.shows and self.shows[-1][0] > len(self.open):
+            self.shows.pop()
+        if self.closed and self.closed[-1][0] > len(self.open):
+            self.closed.pop()
         if name in ("td", "th") and self.tables:
             cell = self.flows.pop()
             if not self.tables[-1]:
@@ -249,24 +285,28 @@ class Renderer:
 
 
 def _aligned(rows: list[list[str]]) -> str:
-    """A table's rows with cells in columns; cells of several lines stand on lines of their own."""
+    """A table's rows with cells in columns, line beside line; the cells of a row that holds several paragraphs follow one another."""
+    cells = [[cell.split("\n") for cell in row] for row in rows if not any("\n\n" in cell for cell in row)]
     widths: list[int] = []
-    for row in rows:
+    for row in cells:
         widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            if len(cell) <= COLUMN_WIDTH and "\n" not in cell:
-                widths[i] = max(widths[i], len(cell))
-    lines = []
+        for i, lines in enumerate(row[:-1]):
+            widths[i] = max(widths[i], *map(len, lines))
+    blank = sum(max(map(len, row)) * sum(widths[: len(row) - 1]) for row in cells if row)
+    if blank > PADDING * sum(len(cell) for row in rows for cell in row):
+        widths = [0] * len(widths)
+    out = []
     for row in rows:
-        if any("\n" in cell for cell in row):
-            lines += [cell for cell in row if cell]
+        if any("\n\n" in cell for cell in row):
+            out += [cell for cell in row if cell]
         else:
-            lines.append("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
-    return "\n".join(line for line in lines if line)
+            for line in zip_longest(*[cell.split("\n") for cell in row], fillvalue=""):
+                out.append("".join(f"{part.ljust(width)}  " for part, width in zip(line[:-1], widths)) + line[-1])
+    return "\n".join(line.rstrip() for line in out if line.strip())
 
 
 def extract(page: str | None) -> str:
-    """All visible text of an HTML page; a null page has none."""
+    """All visible text of an HTML page; a null page has none.  Elements may be nested to any depth."""
     return Renderer().render(page or "")
 
 

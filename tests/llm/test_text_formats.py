@@ -98,6 +98,13 @@ def test_long_words_merge_like_short_ones():
         ("<p style='backface-visibility: hidden'>a<p style='overflow: hidden !important'>b", "a\n\nb"),
         ("<p class='nav hidden lg:block'>a<p title='the hidden cost'>b<p data-x='display: none'>c", "a\n\nb\n\nc"),
         ("<p HIDDEN=''>a</p><p style='color: red; Display:none!important'>b</p><p style=visibility:hidden>c</p>d", "d"),
+        ("<div style='visibility:hidden'>a<p style='visibility: visible'>b</p>c</div>d", "b\n\nd"),
+        ("a<i style='visibility:hidden'>b</i>c", "a c"),
+        ("<dialog>a</dialog><dialog open>b</dialog>", "b"),
+        ("<details>a<summary>b</summary><p>c<summary>d</summary></details><details open><summary>e</summary>f</details>", "b\ne\nf"),
+        ("<table><tr><td>Name<td>Main Street 1<br>Town<td>x<tr><td>Long name<td>y<td>z</table>",
+         "Name       Main Street 1  x\n           Town\nLong name  y              z"),
+        (f"<table><tr><td>{'w' * 60}<td>1<tr><td>v<td>2</table>", f"{'w' * 60}  1\nv{' ' * 61}2"),
     ],
 )
 def test_page_text(page, text):
@@ -111,6 +118,37 @@ def test_page_text_keeps_every_visible_word(spark, sf0001):
     assert out.where("text is null or text rlike '</?(p|div|td)>'").count() == 0
 
 
+def random_page(rng, depth=0, shown=True, visible=True):
+    """A made-up page part and the words that a browser would show of it."""
+    html, words = [], []
+    for _ in range(rng.randint(1, 4)):
+        if depth > 4 or rng.random() < 0.4:
+            word = f"w{rng.randrange(10**6)}"
+            html.append(f" {word} ")
+            words += [word] * (shown and visible)
+            continue
+        tag = rng.choice(["div", "b", "section", "article", "dialog", "ul", "span"])
+        attribute, gone, seen = rng.choice(
+            [("", False, None), ("", False, None), (" hidden", True, None), (" style='visibility:hidden'", False, False), (" style='visibility:visible'", False, True)]
+        )
+        inner, found = random_page(rng, depth + 1, shown and not gone and tag != "dialog", visible if seen is None else seen)
+        html.append(f"<{tag}{attribute}>{inner}</{tag}>")
+        words += found
+    return "".join(html), words
+
+
+def test_page_text_is_what_random_pages_show():
+    rng = random.Random(8)
+    for _ in range(500):
+        page, words = random_page(rng)
+        assert html_text.extract(page).split() == words
+
+
+def test_tables_take_memory_in_proportion_to_their_text():
+    page = f"<table><tr><td>{'w' * 500_000}<td>1{'<tr><td>v<td>2' * 20_000}</table>"
+    assert len(html_text.extract(page)) < 2 * len(page)
+
+
 def test_deeply_nested_pages_take_time_in_proportion():
     start = time.process_time()
     assert html_text.extract("<div>" * 40_000 + "x" + "</div>" * 40_000) == "x"
