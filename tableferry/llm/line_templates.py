@@ -18,11 +18,11 @@ from tableferry.llm.common import broadcast_if_small
 from tableferry.llm.decontaminate import document_key
 from tableferry.workspace import materialize, read_table
 
-#: Leading tokens on a branch; tokens that a line needs; tokens by which the start of a line is known.
-DEPTH, LEAST_TOKENS, START = 4, 3, 8
-#: Unrelated documents that a template recurs in.  Lines of ``LONG_LINE`` tokens or more hardly repeat by chance.
-LEAST_DOCUMENTS, LONG_LINE, LEAST_DOCUMENTS_LONG = 20, 8, 3
-#: Share of a text in lines that start like no other text's, from which on it counts as a document of its own.
+#: Leading tokens on a branch; tokens at a line's start and end by which lines of different texts are compared.
+DEPTH, RUN = 4, 8
+#: A template recurs in over ``FEW`` + ``BY_CHANCE`` / tokens² unrelated documents, as shorter lines repeat more by chance.
+FEW, BY_CHANCE = 2, 64
+#: Share of a text in lines unlike those of any other text, from which on it counts as a document of its own.
 OWN_TEXT = 0.3
 #: Agreement that makes a place constant; constant places of a template; constant places that a line must match.
 AGREEMENT, CONSTANT, MATCH = 0.5, 0.6, 0.8
@@ -31,25 +31,25 @@ VARIABLE = "<*>"
 
 def _enough(count: str) -> Column:
     """Whether ``count`` unrelated documents are enough for lines of ``size`` tokens."""
-    return F.col(count) >= F.when(F.col("size") >= LONG_LINE, LEAST_DOCUMENTS_LONG).otherwise(LEAST_DOCUMENTS)
+    return F.col(count) > FEW + F.lit(BY_CHANCE) / (F.col("size") * F.col("size"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line of enough tokens: ``doc``, ``place``, the masked ``line``, its ``size`` in tokens and its ``branch``."""
+    """One row per line that is not blank: ``doc``, ``place``, the masked ``line``, its ``size`` in tokens and its ``branch``."""
     masked = F.regexp_replace(F.lower("text"), "[0-9]+", VARIABLE)
     lines = docs.select(document_key().alias("doc"), F.split(masked, "\n").alias("lines"))
     # The outer form keeps Spark from working out the array again in a filter below.
     lines = lines.select("doc", F.posexplode_outer("lines").alias("place", "line")).withColumn("line", F.trim("line"))
     size = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.withColumn("size", size).where(F.col("size") >= LEAST_TOKENS)
+    lines = lines.where("line <> ''").withColumn("size", size)
     return lines.withColumn("branch", F.xxhash64("size", F.substring_index("line", " ", DEPTH)))
 
 
-def _own_texts(starts: DataFrame) -> DataFrame:
+def _own_texts(runs: DataFrame) -> DataFrame:
     """Hashes of the texts that count as documents of their own, as ``text_hash`` and again as ``source``."""
-    sizes = starts.groupBy("text_hash", "start").agg(F.max("size").alias("size"))
+    sizes = runs.groupBy("text_hash", "run").agg(F.max("size").alias("size"))
     first, last = F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("last")
-    alone = sizes.groupBy("start").agg(first, last, F.max("size").alias("own")).where("text_hash = last")
+    alone = sizes.groupBy("run").agg(first, last, F.max("size").alias("own")).where("text_hash = last")
     both = sizes.select("text_hash", "size", F.lit(0).alias("own")).union(alone.select("text_hash", F.lit(0), "own"))
     shares = both.groupBy("text_hash").agg(F.sum("own").alias("own"), F.sum("size").alias("size"))
     return shares.where(F.col("own") >= OWN_TEXT * F.col("size")).select("text_hash", F.col("text_hash").alias("source"))
@@ -95,10 +95,11 @@ def _templates(lines: DataFrame, uses: DataFrame) -> DataFrame:
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """The places of boilerplate lines: ``doc`` (see ``document_key``) and ``places``, counted from 0."""
     spark = docs.sparkSession
-    start = F.xxhash64(F.substring_index("line", " ", START)).alias("start")
-    starts = materialize(_lines(docs).select("doc.text_hash", "branch", "size", start), spark, "line-starts")
-    own = broadcast_if_small(materialize(_own_texts(starts), spark, "own-texts"))
-    recurring = _by_source(starts.select("text_hash", "branch", "size"), own).groupBy("branch", "size").agg(F.count("*").alias("documents"))
+    # One of the two runs, picked by hash: later words count too, and most edits leave it as it is.
+    run = F.least(*[F.xxhash64(F.substring_index("line", " ", n)) for n in (RUN, -RUN)]).alias("run")
+    runs = materialize(_lines(docs).select("doc.text_hash", "branch", "size", run), spark, "line-runs")
+    own = broadcast_if_small(materialize(_own_texts(runs), spark, "own-texts"))
+    recurring = _by_source(runs.select("text_hash", "branch", "size"), own).groupBy("branch", "size").agg(F.count("*").alias("documents"))
     recurring = materialize(recurring.where(_enough("documents")).select("branch"), spark, "recurring-branches")
     lines = _lines(docs).join(broadcast_if_small(recurring), "branch").withColumn("text_hash", F.col("doc.text_hash"))
     lines = lines.select("doc", "text_hash", "place", "branch", F.xxhash64("line").alias("kind"), "line")
@@ -115,8 +116,8 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``, and their number in ``n_dropped``.
 
-    All rows stay: a text of boilerplate alone becomes empty, and a null text stays null.  Lines of fewer
-    than three tokens are never boilerplate.  ``doc_id`` may repeat or be null.
+    All rows stay: a text of boilerplate alone becomes empty, and a null text stays null.  Blank lines
+    and lines of numbers alone are never boilerplate.  ``doc_id`` may repeat or be null.
     """
     docs = docs.drop("n_dropped")
     found = materialize(boilerplate_lines(docs), docs.sparkSession, "boilerplate-lines")

@@ -170,3 +170,20 @@ def test_long_lines_are_boilerplate_from_a_few_documents_on(spark):
     long, short = line(60), line(3)
     texts = [f"{x}\n{long}" for x in own[:4]] + [f"{x}\n{short}" for x in own[4:]]
     assert cleaned(spark, texts + [texts[-1]] * 30) == own[:4] + texts[4:] + [texts[-1]] * 30
+
+
+def test_short_lines_need_more_documents_and_numbers_stay(spark):
+    rng = random.Random(9)
+    own = [" ".join(prose(rng, 12)) for _ in range(180)]
+    texts = [f"{x}\nRead more\n{i}" for i, x in enumerate(own[:40])]
+    texts += [f"{x}\nSeldom seen" for x in own[40:50]] + [f"{x}\nTop" for x in own[50:120]] + [f"{x}\nOften" for x in own[120:]]
+    want = [f"{x}\n{i}" for i, x in enumerate(own[:40])] + texts[40:50] + own[50:120] + texts[120:]
+    assert cleaned(spark, texts) == want
+
+
+def test_lines_that_begin_alike_are_texts_of_their_own(spark):
+    rng = random.Random(10)
+    opening = "In the matter of the appeal made by"
+    own = ["\n".join(f"{opening} {' '.join(prose(rng, 30))}" for _ in range(6)) for _ in range(20)]
+    footer = " ".join(prose(rng, 12))
+    assert cleaned(spark, [f"{x}\n{footer}" for x in own]) == own
