@@ -159,12 +159,19 @@ def _stretches(windows: list[dict]) -> Iterator[tuple[int, int]]:
 
 
 def _locate(rows: pd.DataFrame) -> pd.DataFrame:
-    """The words that phrases cover in a shard's runs, other than where they stand first."""
+    """The words that phrases cover in a shard's runs, other than where they stand first.
+
+    A run's recurring ``windows`` come with it or in a row of their own, without words.
+    """
+    alone = rows[rows["words"].isna()]
+    sent = dict(zip(zip(alone["id"], alone["mark"], alone["first"]), alone["windows"]))
+    rows = rows[rows["words"].notna()]
     same, distinct = pd.factorize(rows["words"])
     texts = _spelled([words.split() for words in distinct])
     automaton = ahocorasick.Automaton()
     places = list(zip(rows["id"], rows["mark"], rows["first"]))
     for text, place, windows in zip(same.tolist(), places, rows["windows"]):
+        windows = sent.get(place, windows)
         for start, end in _stretches(windows) if windows is not None else ():
             automaton.add_word(texts[text][2 * start : 2 * end], (end - start, (*place, start)))
     if not len(automaton):
@@ -197,10 +204,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     runs = materialize(_recurring_runs(docs.select(*KEY, "text")), spark, "recurring-runs")
     phrases = materialize(_phrases(runs), spark, "phrases")
     shards = 1 + runs.count() // SHARD_RUNS
-    own = F.pmod(F.xxhash64(*KEY, "first"), "shards").cast("int")
+    place = [*KEY, "first"]
+    shard = lambda part: F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard")
+    # Where an anchor has one shard, runs and phrases meet there.  Only runs of common anchors are joined with their phrases before.
+    one, only = F.col("shards") == 1, F.lit(0)
+    asked = runs.where(one).select(*place, "words", F.lit(None).cast(phrases.schema["windows"].dataType).alias("windows"), F.lit(True).alias("asked"), shard(only))
+    known = phrases.join(runs.where(one).select(*place, "anchor"), place)
+    known = known.select(*place, F.lit(None).cast("binary").alias("words"), "windows", F.lit(False).alias("asked"), shard(only))
+    own = F.pmod(F.xxhash64(*place), "shards").cast("int")
     every = F.when(F.col("windows").isNull(), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shards") - 1))
-    dealt = runs.join(phrases, [*KEY, "first"], "left").withColumn("own", own).withColumn("part", F.explode(every))
-    dealt = dealt.select(*KEY, "first", "words", "windows", (F.col("part") == F.col("own")).alias("asked"), F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard"))
+    split = runs.where(~one).join(phrases, place, "left").withColumn("own", own).withColumn("part", F.explode(every))
+    split = split.select(*place, "words", "windows", (F.col("part") == F.col("own")).alias("asked"), shard(F.col("part")))
+    dealt = asked.union(known).union(split)
     spans = dealt.groupBy("shard").applyInPandas(_locate, "id long, mark long, start long, end long")
     spans = materialize(spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), spark, "repeated-passages")
 
