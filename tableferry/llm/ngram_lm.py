@@ -135,6 +135,21 @@ def _row(kind: str, *, shard=None, batch=None, ids=None, tokens=0, known_words=0
     return dict(kind=kind, shard=shard, batch=batch, ids=ids, tokens=tokens, known_words=known_words, data=pickle.dumps(data, 5))
 
 
+def _sums(batch: int, documents: np.ndarray, **sums: np.ndarray) -> dict:
+    """Sums of those documents of a batch that have any, as most shards hold words of few documents."""
+    return _row("sums", batch=batch, data=(documents.astype(np.uint16), sums))
+
+
+def _added(rows: pd.DataFrame, documents: int) -> dict[str, np.ndarray]:
+    """The sums of a batch, added up for all of its documents."""
+    out = {name: np.zeros(documents) for name in ("known", "counts", "score", "lost")}
+    for data in rows["data"][rows["kind"] == "sums"]:
+        on, sums = pickle.loads(data)
+        for name, values in sums.items():
+            out[name][on] += values
+    return out
+
+
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes % np.uint64(shards)).astype(np.int32)
 
@@ -191,51 +206,59 @@ def _score(shards: int):
                 logs = trie.find(np.repeat(place, k), w)
                 missing = np.isnan(logs)
                 logs = np.where(missing, np.repeat(backoff, k), logs)
-                total = lambda x: np.bincount(d, np.repeat(x, n), len(on))
+                present, of = np.unique(d, return_inverse=True)
+                total = lambda x: np.bincount(of, np.repeat(x, n), len(present))
                 by_word = lambda x: total(np.repeat(x, k))
-                out.append(_row("sums", batch=batch, data=(by_word(known), by_word(np.log10(count + 1)), total(logs))))
+                # Single precision is finer than the levels of the probabilities.
+                out.append(_sums(
+                    batch, present, known=by_word(known).astype(np.uint32), counts=by_word(np.log10(count + 1)), score=total(logs).astype(np.float32)
+                ))
                 lost, where = np.repeat(w, np.where(missing, n, 0)), d[np.repeat(missing, n)]
                 to = _shard(lost, shards)
                 order = np.argsort(to, kind="stable")
                 edges = np.searchsorted(to[order], np.arange(shards + 1))
                 for s in np.flatnonzero(np.diff(edges)).tolist():
                     part = order[edges[s] : edges[s + 1]]
-                    unseen.setdefault(s, []).append((batch, len(on), lost[part], where[part]))
+                    unseen.setdefault(s, []).append((batch, lost[part], where[part]))
         out += [_row("unseen", shard=s, data=x) for s, x in unseen.items()]
         return pd.DataFrame(out)
 
     return run
 
 
-def _frequencies(size: float):
-    """Adds the log10 frequencies of unseen words: (count + 1) / ``size``."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        known = rows["data"][rows["kind"] == "words"]
-        words, counts = pickle.loads(known.iloc[0]) if len(known) else (np.zeros(0, np.uint64), np.zeros(0))
-        sums: dict[int, np.ndarray] = {}
-        for data in rows["data"][rows["kind"] == "unseen"]:
-            for batch, documents, lost, where in pickle.loads(data):
-                count = np.zeros(len(lost))
-                if len(words):
-                    at = np.minimum(np.searchsorted(words, lost), len(words) - 1)
-                    count = np.where(words[at] == lost, counts[at], 0)
-                logs = np.bincount(where, np.log10((count + 1) / size), documents)
-                sums[batch] = sums.get(batch, 0) + logs
-        rows = [_row("sums", batch=b, data=(np.zeros(len(x)), np.zeros(len(x)), x)) for b, x in sums.items()]
-        return pd.DataFrame(rows, columns=list(_row("")))
-
-    return run
+def _look_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """For a shard, the log10 counts of unseen words, added up by document; for a batch, its sums so far in one row."""
+    whole = rows[rows["kind"] == "documents"]
+    if len(whole):
+        sums = _added(rows, len(whole["ids"].iloc[0]))
+        return pd.concat([whole, pd.DataFrame([_sums(key[0], np.arange(len(sums["score"])), **sums)])])
+    known = rows[rows["kind"] == "words"]
+    words, counts = pickle.loads(known["data"].iloc[0]) if len(known) else (np.zeros(0, np.uint64), np.zeros(0))
+    out = [_row("size", tokens=int(known["tokens"].sum()), known_words=int(known["known_words"].sum()))]
+    unseen: dict[int, list] = {}
+    for data in rows["data"][rows["kind"] == "unseen"]:
+        for batch, *found in pickle.loads(data):
+            unseen.setdefault(batch, []).append(found)
+    for batch, found in unseen.items():
+        lost, where = (np.concatenate(x) for x in zip(*found))
+        count = np.zeros(len(lost))
+        if len(words):
+            at = np.minimum(np.searchsorted(words, lost), len(words) - 1)
+            count = np.where(words[at] == lost, counts[at], 0)
+        present, of = np.unique(where, return_inverse=True)
+        out.append(_sums(batch, present, score=np.bincount(of, np.log10(count + 1)), lost=np.bincount(of)))
+    return pd.DataFrame(out)
 
 
 def _gather(rows: pd.DataFrame) -> pd.DataFrame:
     """Adds up the sums of a batch's documents."""
     documents = rows[rows["kind"] == "documents"].iloc[0]
     tokens, held = pickle.loads(documents["data"])
-    known, counts, score = (sum(x) for x in zip(*(pickle.loads(x) for x in rows["data"][rows["kind"] == "sums"])))
-    return pd.DataFrame(
-        {"doc_id": pd.array(documents["ids"], "Int64"), "held_out": held, "n_tokens": tokens, "n_known": np.rint(known).astype(np.int64), "counts": counts, "score": score}
-    )
+    sums = _added(rows, len(tokens))
+    return pd.DataFrame({
+        "doc_id": pd.array(documents["ids"], "Int64"), "held_out": held, "n_tokens": tokens, "n_known": np.rint(sums["known"]).astype(np.int64),
+        "counts": sums["counts"], "score": sums["score"], "lost": sums["lost"],
+    })
 
 
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -272,19 +295,20 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return rows if key[0] < 0 else score(key, rows)
 
-    parts = materialize(rows.groupBy(key).applyInPandas(run, PACKED), spark, "bigram-shards")
-    tokens, words = parts.where("kind = 'words'").agg(F.sum("tokens"), F.sum("known_words")).first()
+    parts = rows.groupBy(key).applyInPandas(run, PACKED)
+    # Sums go straight to their batch, in the exchange that looks up unseen words, so only what is added up is stored.
+    to = F.when(F.col("kind").isin("words", "unseen"), -1 - F.col("shard").cast("long")).otherwise(F.col("batch")).alias("key")
+    parts = materialize(parts.groupBy(to).applyInPandas(_look_up, PACKED), spark, "document-sums")
+    tokens, words = parts.where("kind = 'size'").agg(F.sum("tokens"), F.sum("known_words")).first()
     tokens, words = tokens or 0, words or 0
-    size = float(tokens + words + 1)
-    of = lambda kind: parts.where(F.col("kind") == kind)
-    rest = parts.where("kind in ('words', 'unseen')").groupBy("shard").applyInPandas(_frequencies(size), PACKED)
-    sums = of("documents").union(of("sums")).union(rest).select("batch", "kind", "ids", "data")
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, counts double, score double"
+    size = F.log10(F.lit(float(tokens + words + 1)))
+    sums = parts.where("kind <> 'size'").select("batch", "kind", "ids", "data")
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, counts double, score double, lost double"
     return sums.groupBy("batch").applyInPandas(_gather, schema).select(
         "doc_id", "held_out", "n_tokens", "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("counts") - F.col("n_tokens") * F.log10(F.lit(size))).alias("base_score"),
-        "score",
+        (F.col("counts") - F.col("n_tokens") * size).alias("base_score"),
+        (F.col("score") - F.col("lost") * size).alias("score"),
     )
 
 

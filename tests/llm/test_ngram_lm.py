@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tableferry.llm import ngram_lm
@@ -55,6 +56,17 @@ def test_scores_match_plain_counts(spark, monkeypatch):
         assert abs(r.score - score) <= 0.03 * len(tokens)
 
 
+def test_shards_send_sums_of_their_own_documents_only():
+    texts = [f"word{i}".encode() for i in range(3000)]
+    sent = pd.DataFrame(list(ngram_lm._send(texts, np.ones(3000, bool), list(range(3000)), 0, 300)))
+    score, size = ngram_lm._score(300), 0
+    for shard, rows in sent[sent["kind"] == "pairs"].groupby("shard"):
+        found = score((shard,), rows)
+        size += found["data"][found["kind"] == "sums"].map(len).sum()
+    # Each text has two contexts: its start and its word.
+    assert size < 3000 * 2 * 60 + 300 * 600
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_lm.score_texts(docs, F.lit(True)).count() == 0
