@@ -209,10 +209,7 @@ def _score(shards: int):
                 present, of = np.unique(d, return_inverse=True)
                 total = lambda x: np.bincount(of, np.repeat(x, n), len(present))
                 by_word = lambda x: total(np.repeat(x, k))
-                # Single precision is finer than the levels of the probabilities.
-                out.append(_sums(
-                    batch, present, known=by_word(known).astype(np.uint32), counts=by_word(np.log10(count + 1)), score=total(logs).astype(np.float32)
-                ))
+                out.append(_sums(batch, present, known=by_word(known).astype(np.uint32), counts=by_word(np.log10(count + 1)), score=total(logs)))
                 lost, where = np.repeat(w, np.where(missing, n, 0)), d[np.repeat(missing, n)]
                 to = _shard(lost, shards)
                 order = np.argsort(to, kind="stable")
