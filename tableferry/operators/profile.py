@@ -1,19 +1,16 @@
 """Column profiling: twenty facts about every column of a table.
 
-Columns of any number and type are profiled together, in at most two aggregates (and one for the least values
-of whole numbers and decimals, where mean or deviation is asked for):
-
-* a **simple pass** - one global aggregate over the table as it is: NULL/NaN counts, white-space and
-  empty strings, non-NULL counts, mean, sample standard deviation and extremes;
-* a **frequency pass** - each row is unpivoted into one narrow row per column, ``(idx, s0, s1, ...)``,
-  one typed slot per distinct column type, so values keep their own types and ordering (NaN above every
-  number, -0.0 equal to 0.0).  ``groupBy(idx, slots)`` counts each value, then ``groupBy(idx)`` gives
-  distinct values, how often the extremes occur, and the most and least frequent values (ties to
-  the smallest value, NULL last).
-
-Every aggregate is partial before its shuffle.  A dominant value costs one row per partition, and
-the last step handles one small row per partition and column, so no task is hot.  Values are
-written as text only at the very end.
+Two kinds of aggregates give them:
+
+* a **simple pass** - global aggregates over the table as it is, a few columns in each: NULL/NaN counts,
+  white-space and empty strings, non-NULL counts, mean, sample standard deviation and extremes (after one more
+  for the range of whole numbers and decimals, where mean or deviation is asked for);
+* a **frequency pass** - every column is grouped by its values by itself, and one global aggregate over the counted
+  values gives distinct values, how often the extremes occur, and the most and least frequent values (ties to
+  the smallest value, NULL last).  A task holds the values of one column only, and never sorts them.
+
+Every aggregate is partial before its shuffle, so a dominant value costs one row per partition and no task is hot.
+Values are written as text only at the very end.
 """
 
 from __future__ import annotations
@@ -36,7 +33,7 @@ from tableferry.functions.values import (
 )
 
 
-# Columns unpivoted per union branch; keeps each stage under Spark's code-generation field limit.
+# Columns in one aggregate of the simple pass; the code generated for more of them is too long to be compiled well.
 CHUNK = 32
 
 LABELS = ["schema_name", "table_name", "column_names", "data_types"]
@@ -70,83 +67,38 @@ PROFILE_COLUMNS = LABELS + [
 ]
 
 
-def _narrow(data: DataFrame) -> tuple[DataFrame, list[T.DataType]]:
-    """One row per (row, column): ``idx`` plus one slot per distinct column type.
-
-    Columns are unpivoted in chunks, one union branch each, so that every stage stays narrow
-    enough for whole-stage code generation however wide the table is; each branch reads only its
-    own columns from a columnar source.
-    """
-    types: list[T.DataType] = []
-    slot_of: list[int] = []
-    for f in data.schema.fields:
-        key = f.dataType.simpleString()
-        found = [k for k, t in enumerate(types) if t.simpleString() == key]
-        if not found:
-            types.append(f.dataType)
-            found = [len(types) - 1]
-        slot_of.append(found[0])
-    fields = data.schema.fields
-    pieces = []
-    for start in range(0, len(fields), CHUNK):
-        parts = [
-            F.struct(
-                F.lit(i).alias("idx"),
-                *[
-                    (F.col(fields[i].name) if slot_of[i] == k else F.lit(None).cast(t)).alias(f"s{k}")
-                    for k, t in enumerate(types)
-                ],
-            )
-            for i in range(start, min(len(fields), start + CHUNK))
-        ]
-        pieces.append(data.select(F.inline(F.array(*parts))))
-    narrow = pieces[0]
-    for p in pieces[1:]:
-        narrow = narrow.unionByName(p)
-    return narrow, types
-
-
-def _slots(types: list[T.DataType]) -> list[Column]:
-    return [F.col(f"s{k}") for k in range(len(types))]
-
-
-def _all_null(types: list[T.DataType]) -> Column:
-    out = F.lit(True)
-    for c in _slots(types):
-        out = out & c.isNull()
-    return out
-
-
-def _pivots(data: DataFrame, kinds: list[T.DataType]) -> list:
-    """The least value of each whole-number or decimal column, to subtract before its values become doubles."""
+def _ranges(data: DataFrame, kinds: list[T.DataType]) -> list:
+    """The least and the largest value of each whole-number or decimal column; None for other and for empty columns."""
     whole = [i for i, t in enumerate(kinds) if isinstance(t, (T.IntegralType, T.DecimalType))]
     if not whole:
         return [None] * len(kinds)
-    found = dict(zip(whole, data.agg(*[F.min(f"c{i}") for i in whole]).first()))
-    return [found.get(i) for i in range(len(kinds))]
+    found = data.agg(*[f(f"c{i}") for i in whole for f in (F.min, F.max)]).first()
+    ranges = {i: (low, high) for i, low, high in zip(whole, found[::2], found[1::2]) if low is not None}
+    return [ranges.get(i) for i in range(len(kinds))]
 
 
 def _simple_pass(data: DataFrame, kinds: list[T.DataType], wanted: set[str]) -> DataFrame:
     """Per column, counts, moments and extremes, in one aggregate over the table for every ``CHUNK`` columns.
 
-    Moments of whole numbers and decimals are taken of exact differences from a value of the column, so
+    Moments of whole numbers and decimals are taken of exact differences from the column's least value, so
     large ids lose no digits.
     """
     moments = wanted & {"mean", "stddev"}
-    pivots = _pivots(data, kinds) if moments else [None] * len(kinds)
+    ranges = _ranges(data, kinds) if moments else [None] * len(kinds)
     chosen = [m for m in SIMPLE_METRICS if m in wanted]
     none = F.lit(None)
     parts = []
-    for i, (t, pivot) in enumerate(zip(kinds, pivots)):
+    for i, (t, span) in enumerate(zip(kinds, ranges)):
         if i % CHUNK == 0:
             parts.append((aggs := [], rows := []))
         c = F.col(f"c{i}")
         number, base = None, F.lit(0.0)
         if moments:
             number = number_value(c, t)
-            if pivot is not None:
-                exact = t if isinstance(t, T.DecimalType) else T.DecimalType(20, 0)
-                number, base = c.cast(exact) - F.lit(pivot).cast(exact), F.lit(float(pivot))
+            if span is not None:
+                low, high = span
+                exact = t if isinstance(t, T.DecimalType) else T.LongType() if high - low < 2**63 else T.DecimalType(20, 0)
+                number, base = c.cast(exact) - F.lit(low).cast(exact), F.lit(float(low))
             number = number.cast("double") if number is not None else none.cast("double")
         made = {
             "num_rows": lambda: F.count(F.lit(1)),
@@ -165,38 +117,34 @@ def _simple_pass(data: DataFrame, kinds: list[T.DataType], wanted: set[str]) ->
     return reduce(DataFrame.unionByName, [data.agg(*aggs).select(F.inline(F.array(*rows))) for aggs, rows in parts])
 
 
-def _text(struct_col: str, types: list[T.DataType]) -> Column:
-    """The one filled slot of a value struct, written as text."""
-    return F.coalesce(*[value_text(F.col(f"{struct_col}.s{k}"), t) for k, t in enumerate(types)])
-
-
-def _frequency_pass(narrow: DataFrame, types: list[T.DataType]) -> DataFrame:
-    """Per column: distinct values, extremes and their counts, most and least frequent values."""
-    slots = _slots(types)
-    freq = narrow.groupBy("idx", *slots).agg(F.count(F.lit(1)).cast("long").alias("__n"))
-    n = F.col("__n")
-    z = _all_null(types)
-    v = F.struct(*slots)
-    per = freq.groupBy("idx").agg(
-        F.count(F.lit(1)).cast("long").alias("num_distinct"),
-        F.min(F.struct((-n).alias("k"), z.alias("z"), v.alias("v"))).alias("mf"),
-        F.min(F.struct(n.alias("k"), z.alias("z"), v.alias("v"))).alias("lf"),
-        F.min(F.when(~z, F.struct(v.alias("v"), n.alias("k")))).alias("lo"),
-        F.max(F.when(~z, F.struct(v.alias("v"), n.alias("k")))).alias("hi"),
+def _frequencies(data: DataFrame, i: int, kind: T.DataType) -> DataFrame:
+    """One row for column ``i``: distinct values, how often the extremes occur, most and least frequent values."""
+    v, n, none = F.col(f"c{i}"), F.col("__n"), F.col(f"c{i}").isNull()
+    counted = data.groupBy(v).agg(F.count(F.lit(1)).alias("__n"))
+    found = counted.agg(
+        F.count(F.lit(1)).alias("num_distinct"),
+        F.min(F.struct((-n).alias("k"), none.alias("z"), v.alias("v"))).alias("mf"),
+        F.min(F.struct(n.alias("k"), none.alias("z"), v.alias("v"))).alias("lf"),
+        F.min(F.when(~none, F.struct(v.alias("v"), n.alias("k")))).alias("lo"),
+        F.max(F.when(~none, F.struct(v.alias("v"), n.alias("k")))).alias("hi"),
     )
-    zero = F.lit(0).cast("long")
-    return per.select(
-        F.col("idx").alias("pos"),
-        F.coalesce(F.col("lo.k"), zero).alias("counts_min"),
-        F.coalesce(F.col("hi.k"), zero).alias("counts_max"),
+    return found.select(
+        F.lit(i).alias("pos"),
+        F.col("lo.k").alias("counts_min"),
+        F.col("hi.k").alias("counts_max"),
         "num_distinct",
-        _text("mf.v", types).alias("most_freq_value"),
-        F.coalesce(-F.col("mf.k"), zero).alias("most_freq_value_count"),
-        _text("lf.v", types).alias("least_freq_value"),
-        F.coalesce(F.col("lf.k"), zero).alias("least_freq_value_count"),
+        value_text(F.col("mf.v"), kind).alias("most_freq_value"),
+        (-F.col("mf.k")).alias("most_freq_value_count"),
+        value_text(F.col("lf.v"), kind).alias("least_freq_value"),
+        F.col("lf.k").alias("least_freq_value_count"),
     )
 
 
+def _frequency_pass(data: DataFrame) -> DataFrame:
+    """``_frequencies`` of every column."""
+    return reduce(DataFrame.union, [_frequencies(data, i, f.dataType) for i, f in enumerate(data.schema.fields)])
+
+
 def profile(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -224,7 +172,7 @@ def profile(
         simple = _simple_pass(data, [f.dataType for f in data.schema.fields], wanted)
         out = out.join(F.broadcast(simple), "pos", "left")
     if any(m in wanted for m in FREQUENCY_METRICS) and names:
-        freq = _frequency_pass(*_narrow(data))
+        freq = _frequency_pass(data)
         out = out.join(F.broadcast(freq), "pos", "left")
         for m in ("counts_min", "counts_max", "num_distinct", "most_freq_value_count", "least_freq_value_count"):
             if m in wanted:

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 import math
+import re
 import statistics
 
 import pytest
@@ -131,3 +132,16 @@ def test_partition_suggestion_prefers_dates(spark):
     got = {r["column_names"]: r for r in P.suggest_partition_column(P.profile(df)).collect()}
     assert [c for c, r in got.items() if r["chosen"]] == ["day"]
     assert got["at"]["partition_by"] == "to_date(at)" and got["part"]["score"] > got["id"]["score"]
+
+
+def test_whole_numbers_over_the_full_range_have_moments(spark):
+    ends = [-(2**63), 2**63 - 1, 0]
+    got = P.profile(spark.createDataFrame([(x,) for x in ends], "x long"), metrics=["mean", "stddev"]).first()
+    assert math.isclose(got["stddev"], statistics.stdev(ends), rel_tol=1e-9) and abs(got["mean"]) < 2**12
+
+
+def test_no_task_sorts_or_mixes_the_values_of_columns(spark):
+    df = spark.range(100).selectExpr("id", "cast(id as string) as text", "id % 7 as part")
+    plan = P.profile(df, metrics=["most_freq_value"])._jdf.queryExecution().executedPlan().toString()
+    grouped = [(how, keys) for how, keys in re.findall(r"(\w+Aggregate)\(keys?=\[([^\]]*)\]", plan) if keys]
+    assert len(grouped) >= 3 and all(how == "HashAggregate" and "," not in keys for how, keys in grouped)
