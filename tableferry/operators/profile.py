@@ -34,7 +34,7 @@ from tableferry.functions.values import (
 
 
 # Columns in one aggregate of the simple pass; the code generated for more of them is too long to be compiled well.
-CHUNK = 32
+CHUNK = 8
 
 LABELS = ["schema_name", "table_name", "column_names", "data_types"]
 SIMPLE_METRICS = ["num_rows", "num_null", "num_spaces", "num_blank", "count", "mean", "stddev", "min", "max"]
