@@ -23,6 +23,8 @@ from tableferry.workspace import read_table
 #: Bytes of context, and the labelled documents per language (on average) that a model is fitted on.
 ORDER, SAMPLE_DOCUMENTS = 3, 2000
 UNDETERMINED = "und"
+#: Bytes whose costs are worked out at once, which bounds a task's memory whatever the texts' lengths.
+PIECE = 100_000
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -31,10 +33,11 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     Texts begin after a context of line breaks.
     """
     pad = b"\n" * ORDER
-    data = np.frombuffer(pad + pad.join(texts), np.uint8).astype(np.uint64)
+    data = np.frombuffer(pad + pad.join(texts), np.uint8)
     grams = np.zeros(len(data) - ORDER, np.uint64)
     for i in range(ORDER + 1):
-        grams = (grams << np.uint64(8)) | data[i : i + len(grams)]
+        grams <<= np.uint64(8)
+        grams |= data[i : i + len(grams)]
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes + ORDER) - sizes - ORDER
     keep = np.ones(len(grams), bool)
@@ -86,9 +89,8 @@ class Model:
     bytes_after: list[Table]
     escapes: list[Table]
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """Bits that each language needs for each text."""
-        grams, starts = _grams(texts)
+    def _costs(self, grams: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for each gram's last byte."""
         costs = np.zeros((len(grams), len(self.languages)), np.float32)
         left = np.arange(len(grams))
         for n in range(ORDER, -1, -1):
@@ -101,10 +103,21 @@ class Model:
             known = rows >= 0
             costs[left[known]] += self.escapes[n].values[rows[known]]
         costs[left] += 8
+        return costs
+
+    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
+        """Bits that each language needs for each text."""
         totals = np.zeros((len(texts), len(self.languages)))
-        filled = np.flatnonzero([len(t) for t in texts])
-        if len(filled):
-            totals[filled] = np.add.reduceat(costs, starts[filled], axis=0, dtype=np.float64)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        for a, b in chunks(sizes, PIECE):
+            grams, _ = _grams(texts[a:b])
+            filled = a + np.flatnonzero(sizes[a:b])
+            ends = np.cumsum(sizes[filled])
+            for at in range(0, len(grams), PIECE):
+                past = min(at + PIECE, len(grams))
+                of = slice(np.searchsorted(ends, at, "right"), np.searchsorted(ends, past, "left") + 1)
+                starts = np.maximum((ends - sizes[filled])[of] - at, 0)
+                totals[filled[of]] += np.add.reduceat(self._costs(grams[at:past]), starts, axis=0, dtype=np.float64)
         return totals
 
 
@@ -174,14 +187,9 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def convert(column: pa.Array) -> list[pa.Array]:
-        texts = [(t or "").encode() for t in column.to_pylist()]
-        best, score = [], []
-        for a, b in chunks(np.array([len(t) for t in texts]), 500_000):
-            bits = shared.value.code_lengths(texts[a:b])
-            best.append(bits.argmin(axis=1))
-            score.append(1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1))
-        names = np.array(shared.value.languages, object)
-        return [pa.array(names[np.concatenate(best)], pa.string()), pa.array(np.concatenate(score))]
+        bits = shared.value.code_lengths([(t or "").encode() for t in column.to_pylist()])
+        score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        return [pa.array(np.array(shared.value.languages, object)[bits.argmin(axis=1)], pa.string()), pa.array(score)]
 
     out = with_columns(docs, "text", {"lang_pred": "string", "score": "double"}, convert)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -1,8 +1,10 @@
 """Language identification on held-out text, and top-k search against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tableferry.llm import langid, topk
@@ -21,8 +23,6 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_code_lengths_match_a_plain_walk_of_the_tree():
     rng = random.Random(1)
     texts = {lang: [bytes(rng.choices(letters, k=60)) for _ in range(5)] for lang, letters in (("x", b"abc"), ("y", b"bcd "))}
-    import pandas as pd
-
     rows = []
     for lang, said in texts.items():
         grams, n = np.unique(langid._grams(said)[0], return_counts=True)
@@ -56,6 +56,21 @@ def test_code_lengths_match_a_plain_walk_of_the_tree():
     assert np.allclose(model.code_lengths(asked), expected, rtol=1e-5)
 
 
+def test_long_texts_are_scored_in_pieces_of_bounded_memory():
+    rng = random.Random(2)
+    said = [bytes(rng.choices(b"abcd ", k=300)) for _ in range(2)]
+    grams = [np.unique(langid._grams([text])[0], return_counts=True) for text in said]
+    model = langid.freeze(pd.concat([pd.DataFrame({"lang": lang, "gram": g.view(np.int64), "n": n}) for lang, (g, n) in zip("xy", grams)]))
+    texts = [b"", bytes(rng.choices(b"abcde ", k=1_000_000)), b"ab", b"", bytes(rng.choices(b"abcde ", k=langid.PIECE)), b"c"]
+    tracemalloc.start()
+    found = model.code_lengths(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(texts[1])
+    whole = [model._costs(langid._grams([t])[0]).sum(axis=0, dtype=np.float64) if t else np.zeros(2) for t in texts]
+    assert np.allclose(found, whole, rtol=1e-9)
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = "text string, lang string, score string"
     seen = spark.createDataFrame([("the cat", "en", None), ("le chat", "fr", None), (None, "fr", None), ("x", None, None)], docs)
