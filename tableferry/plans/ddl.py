@@ -10,6 +10,7 @@ others carry on.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +101,12 @@ def create_tables(
     return catalog.spark.createDataFrame(outcomes, OUTCOME)
 
 
+@lru_cache(maxsize=1000)
+def _data_type(text: str) -> T.DataType:
+    """A type by its name, which Spark parses; a catalog uses few types for many columns."""
+    return T.DataType.fromDDL(text)
+
+
 def _create_one(catalog: LakeCatalog, r, unmapped_as_string: bool) -> tuple[str, str | None]:
     if r["conflict"]:
         return "rejected", "manifest lines disagree on the partition column"
@@ -114,7 +121,7 @@ def _create_one(catalog: LakeCatalog, r, unmapped_as_string: bool) -> tuple[str,
         return "failed", f"no type rule for: {names}"
     fields = [
         T.StructField(
-            c["column_name"], T.DataType.fromDDL(c["spark_type"]) if c["mapped"] else T.StringType(), c["nullable"]
+            c["column_name"], _data_type(c["spark_type"]) if c["mapped"] else T.StringType(), c["nullable"]
         )
         for c in cols
     ]

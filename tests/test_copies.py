@@ -162,6 +162,19 @@ def test_values_that_a_type_cannot_hold(spark):
         "n": (3, 2, False), "f": (4, 2, False), "s": (3, 1, False), "t": (2, 1, False)}
 
 
+def test_creating_another_table_takes_few_calls_to_the_jvm(spark, monkeypatch):
+    catalog = ddl.LakeCatalog(spark, work_area(spark, "test-catalog"))
+    columns = [{"column_name": f"c{i}", "data_type": "NUMBER", "spark_type": "decimal(12,2)", "mapped": True, "nullable": True} for i in range(20)]
+    spec = {"conflict": False, "partition_column": None, "cols": columns, "table_schema": "S", "table_name": "t"}
+    assert ddl._create_one(catalog, spec | {"target_table": "first"}, False) == ("created", None)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **named: calls.append(args) or send(*args, **named))
+    assert ddl._create_one(catalog, spec | {"target_table": "second"}, False) == ("created", None)
+    assert 0 < len(calls) < 60
+    assert catalog.table("S", "second").schema == T.StructType([T.StructField(f"c{i}", T.DecimalType(12, 2)) for i in range(20)])
+
+
 def test_target_definitions_against_the_catalog(spark):
     catalog = ddl.LakeCatalog(spark, work_area(spark, "test-catalog"))
     tables = spark.createDataFrame([("C", "S.1", "T", "BASE TABLE", 1)], "table_catalog string, table_schema string, table_name string, table_type string, table_id long")
