@@ -171,7 +171,8 @@ def test_creating_another_table_takes_few_calls_to_the_jvm(spark, monkeypatch):
     send = client.send_command
     monkeypatch.setattr(client, "send_command", lambda *args, **named: calls.append(args) or send(*args, **named))
     assert ddl._create_one(catalog, spec | {"target_table": "second"}, False) == ("created", None)
-    assert 0 < len(calls) < 60
+    # Objects that Python has dropped are released at any time, by commands that begin with "m".
+    assert 0 < sum(not command.startswith("m\n") for command, *_ in calls) < 60
     assert catalog.table("S", "second").schema == T.StructType([T.StructField(f"c{i}", T.DecimalType(12, 2)) for i in range(20)])
 
 
