@@ -2,13 +2,14 @@
 
 1. Every window of ``WINDOW`` words has an anchor, the ``ANCHOR`` words in it with the smallest hash, which equal windows
    share.  Neighbouring windows with one anchor form a run.  Only runs whose anchor recurs can repeat anything.
-2. The windows of those runs are counted, and the first place of one that recurs keeps it.  Neighbouring windows that
-   always recur together make up one phrase.
-3. Phrases are dealt into shards by their anchor, and each shard compiles an Aho-Corasick automaton over
-   words.  All runs are streamed through the automaton of their anchor's shard, which locates every phrase in them.
+2. Those runs are dealt into shards by their anchor, so that equal windows meet.  A shard counts its windows, and the
+   first place of one that recurs keeps it.  Neighbouring windows that always recur together make up one phrase.
+3. Each shard compiles its phrases into an Aho-Corasick automaton over words.  All runs of the shard are streamed
+   through it, which locates every phrase in them.
 
 Hashes only choose what is looked at: an occurrence counts if its words equal the phrase's.  The runs of a very
-common anchor are split over several shards, each with the phrases that they may hold.
+common anchor are split over several shards.  Their windows are counted before, and each shard gets the phrases that
+its runs may hold.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.common import chunks, rolling_hashes, word_hashes
+from tableferry.llm.common import chunks, mix, rolling_hashes, word_hashes
 from tableferry.workspace import materialize, read_table
 
 WINDOW, ANCHOR = 20, 8
@@ -79,12 +80,17 @@ def _anchors(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, mark long, first int, anchor long, places long")
 
 
+def _pair(high: Column, low: Column) -> Column:
+    """Two numbers under 2^31 as one, of which Spark gathers many in less time than of structs."""
+    return F.shiftleft(high.cast("long"), 32) + low
+
+
 def _recurring_runs(docs: DataFrame) -> DataFrame:
     """The runs whose anchor recurs: place, ``words`` as one text, anchor and in how many ``shards`` this is split."""
-    anchors = _anchors(docs)
+    anchors = materialize(_anchors(docs), docs.sparkSession, "anchors")
     recurring = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1")
-    shards = F.ceil(F.col("n") / ANCHOR_RUNS).cast("int").alias("shards")
-    found = anchors.join(recurring, "anchor").groupBy(KEY).agg(F.collect_set(F.struct("first", shards)).alias("found"))
+    shards = F.ceil(F.col("n") / ANCHOR_RUNS).cast("int")
+    found = anchors.join(recurring, "anchor").groupBy(KEY).agg(F.collect_list(_pair(F.col("first"), shards)).alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches, 2):
@@ -93,7 +99,8 @@ def _recurring_runs(docs: DataFrame) -> DataFrame:
             lists = batch.column(3)
             wanted = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False)) << 32
             flat = lists.flatten()
-            wanted |= flat.field("first").to_numpy()
+            flat = flat.to_numpy()
+            wanted |= flat >> 32
             place = doc.astype(np.int64) << 32 | first
             order = np.argsort(wanted)
             at = np.minimum(np.searchsorted(wanted[order], place), len(order) - 1)
@@ -102,12 +109,22 @@ def _recurring_runs(docs: DataFrame) -> DataFrame:
             cut = [b" ".join(words[d][f : f + m + WINDOW - 1]) for d, f, m in zip(doc[kept].tolist(), first[kept].tolist(), windows[kept].tolist())]
             own = pa.array(doc[kept])
             columns = [batch.column(0).take(own), batch.column(1).take(own), pa.array(first[kept].astype(np.int32)), pa.array(anchor[kept].view(np.int64))]
-            shards = flat.field("shards").take(pa.array(order[at[kept]]))
-            yield pa.RecordBatch.from_arrays([*columns, shards, pa.array(cut, pa.binary())], names=[*KEY, "first", "anchor", "shards", "words"])
+            shards = flat[order[at[kept]]].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(shards), pa.array(cut, pa.binary())], names=[*KEY, "first", "anchor", "shards", "words"])
 
     return docs.join(found, KEY).mapInArrow(run, "id long, mark long, first int, anchor long, shards int, words binary")
 
 
+def _windows(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Every window of the texts of runs: its text, number in this, hash and the place of its anchor in the text."""
+    hashes, n = word_hashes(texts, fold=False)
+    count = n - WINDOW + 1
+    own = np.repeat(np.arange(len(n)), count)
+    number = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+    start = number + np.repeat(np.cumsum(n) - n, count)
+    return own, number, rolling_hashes(hashes, WINDOW)[start], _anchor_places(rolling_hashes(hashes, ANCHOR))[start] + number
+
+
 def _phrases(runs: DataFrame) -> DataFrame:
     """Where recurring windows stand first: the run's place and its ``windows``, with two digests of all places of each.
 
@@ -116,15 +133,9 @@ def _phrases(runs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches, 3):
-            hashes, n = word_hashes(batch.column(3).to_pylist(), fold=False)
-            count = n - WINDOW + 1
-            own = np.repeat(np.arange(len(n)), count)
-            number = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
-            start = number + np.repeat(np.cumsum(n) - n, count)
-            windows = rolling_hashes(hashes, WINDOW)[start]
-            anchor = _anchor_places(rolling_hashes(hashes, ANCHOR))[start] + number + batch.column(2).to_numpy()[own]
+            own, number, windows, anchor = _windows(batch.column(3).to_pylist())
             columns = [batch.column(i).take(pa.array(own)) for i in range(3)]
-            made = [pa.array(x.astype(np.int32)) for x in (number, anchor)]
+            made = [pa.array(x.astype(np.int32)) for x in (number, anchor + batch.column(2).to_numpy()[own])]
             yield pa.RecordBatch.from_arrays([*columns, *made, pa.array(windows.view(np.int64))], names=[*KEY, "first", "number", "anchor", "window"])
 
     windows = runs.select(*KEY, "first", "words").mapInArrow(run, "id long, mark long, first int, number int, anchor int, window long")
@@ -158,35 +169,73 @@ def _stretches(windows: list[dict]) -> Iterator[tuple[int, int]]:
     yield start, before[0] + WINDOW
 
 
+def _shard_phrases(texts: list[bytes], copies: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, first and past last word of the phrases of runs that hold all windows like theirs.
+
+    The ``texts`` are distinct, in the order of their first places, and occur ``copies`` times.
+    """
+    own, number, windows, anchor = _windows(texts)
+    order = np.argsort(windows, kind="stable")
+    new = np.flatnonzero(np.append(True, np.diff(windows[order]) != 0))
+    # Windows with equal sums have their anchors at the same places, as in _phrases.
+    places = np.add.reduceat(mix(own[order].astype(np.uint64) << np.uint64(32) | anchor[order].astype(np.uint64)), new)
+    recurs = np.add.reduceat(copies[own[order]], new) > 1
+    first, places = order[new][recurs], places[recurs]
+    if not len(first):
+        return
+    places = places[np.argsort(first)]
+    first = np.sort(first)
+    joined = (np.diff(first) == 1) & (np.diff(own[first]) == 0) & (np.diff(anchor[first]) == 0) & (places[1:] == places[:-1])
+    ends = np.append(~joined, True)
+    for i, j in zip(first[np.append(True, ~joined)].tolist(), first[ends].tolist()):
+        yield int(own[i]), int(number[i]), int(number[j]) + WINDOW
+
+
+def _merged(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Stretches of words that overlap or touch, as one."""
+    out = []
+    for at, end in sorted(hits):
+        if out and at <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((at, end))
+    return out
+
+
 def _locate(rows: pd.DataFrame) -> pd.DataFrame:
     """The words that phrases cover in a shard's runs, other than where they stand first.
 
-    A run's recurring ``windows`` come with it or in a row of their own, without words.
+    Runs of split anchors come with their recurring ``windows``, if any; the phrases of ``whole`` ones are found here.
     """
-    alone = rows[rows["words"].isna()]
-    sent = dict(zip(zip(alone["id"], alone["mark"], alone["first"]), alone["windows"]))
-    rows = rows[rows["words"].notna()]
+    rows = rows.sort_values([*KEY, "first"])
+    places = list(zip(rows["id"], rows["mark"], rows["first"]))
     same, distinct = pd.factorize(rows["words"])
     texts = _spelled([words.split() for words in distinct])
-    automaton = ahocorasick.Automaton()
-    places = list(zip(rows["id"], rows["mark"], rows["first"]))
-    for text, place, windows in zip(same.tolist(), places, rows["windows"]):
-        windows = sent.get(place, windows)
-        for start, end in _stretches(windows) if windows is not None else ():
-            automaton.add_word(texts[text][2 * start : 2 * end], (end - start, (*place, start)))
+    automaton, owners = ahocorasick.Automaton(), set()
+
+    def learn(text: int, place: tuple, start: int, end: int) -> None:
+        automaton.add_word(texts[text][2 * start : 2 * end], (end - start, (*place, start)))
+        owners.add(place)
+
+    whole = np.flatnonzero(rows["whole"])
+    if len(whole):
+        kinds, at, copies = np.unique(same[whole], return_index=True, return_counts=True)
+        for i, start, end in _shard_phrases([distinct[k] for k in kinds], copies):
+            learn(kinds[i], places[whole[at[i]]], start, end)
+    for i in np.flatnonzero(rows["windows"].notna()):
+        for start, end in _stretches(rows["windows"].iat[i]):
+            learn(same[i], places[i], start, end)
     if not len(automaton):
         return pd.DataFrame({name: [] for name in (*KEY, "start", "end")}, dtype="int64")
     automaton.make_automaton()
-    hits = [[(last // 2 + 1 - size, size, phrase) for last, (size, phrase) in automaton.iter(text)] for text in texts]
+    hits = [[(last // 2 + 1 - size, last // 2 + 1, phrase) for last, (size, phrase) in automaton.iter(text)] for text in texts]
+    covered = [_merged([(at, end) for at, end, _ in found]) for found in hits]
     out = []
     for text, place, asked in zip(same.tolist(), places, rows["asked"]):
-        found = sorted((at, at + size) for at, size, phrase in hits[text] if phrase != (*place, at)) if asked else []
-        for at, end in found:
-            if out and out[-1][0] == place and at <= out[-1][2]:
-                out[-1][2] = max(end, out[-1][2])
-            else:
-                out.append([place, at, end])
-    return pd.DataFrame([(*place[:2], place[2] + at, place[2] + end) for place, at, end in out], columns=[*KEY, "start", "end"]).astype("int64")
+        if asked:
+            found = _merged([(at, end) for at, end, phrase in hits[text] if phrase != (*place, at)]) if place in owners else covered[text]
+            out += [(*place[:2], place[2] + at, place[2] + end) for at, end in found]
+    return pd.DataFrame(out, columns=[*KEY, "start", "end"]).astype("int64")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -202,22 +251,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("doc_id", "text").alias("mark"), F.col("text").cast("binary").alias("text")
     )
     runs = materialize(_recurring_runs(docs.select(*KEY, "text")), spark, "recurring-runs")
-    phrases = materialize(_phrases(runs), spark, "phrases")
+    one, place = F.col("shards") == 1, [*KEY, "first"]
+    phrases = materialize(_phrases(runs.where(~one)), spark, "phrases")
     shards = 1 + runs.count() // SHARD_RUNS
-    place = [*KEY, "first"]
     shard = lambda part: F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard")
-    # Where an anchor has one shard, runs and phrases meet there.  Only runs of common anchors are joined with their phrases before.
-    one, only = F.col("shards") == 1, F.lit(0)
-    asked = runs.where(one).select(*place, "words", F.lit(None).cast(phrases.schema["windows"].dataType).alias("windows"), F.lit(True).alias("asked"), shard(only))
-    known = phrases.join(runs.where(one).select(*place, "anchor"), place)
-    known = known.select(*place, F.lit(None).cast("binary").alias("words"), "windows", F.lit(False).alias("asked"), shard(only))
+    none = F.lit(None).cast(phrases.schema["windows"].dataType).alias("windows")
+    whole = runs.where(one).select(*place, "words", none, F.lit(True).alias("asked"), F.lit(True).alias("whole"), shard(F.lit(0)))
     own = F.pmod(F.xxhash64(*place), "shards").cast("int")
     every = F.when(F.col("windows").isNull(), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shards") - 1))
     split = runs.where(~one).join(phrases, place, "left").withColumn("own", own).withColumn("part", F.explode(every))
-    split = split.select(*place, "words", "windows", (F.col("part") == F.col("own")).alias("asked"), shard(F.col("part")))
-    dealt = asked.union(known).union(split)
+    split = split.select(*place, "words", "windows", (F.col("part") == F.col("own")).alias("asked"), F.lit(False).alias("whole"), shard(F.col("part")))
+    dealt = whole.union(split)
     spans = dealt.groupBy("shard").applyInPandas(_locate, "id long, mark long, start long, end long")
-    spans = materialize(spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), spark, "repeated-passages")
+    spans = materialize(spans.groupBy(KEY).agg(F.collect_list(_pair(F.col("start"), F.col("end"))).alias("spans")), spark, "repeated-passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,8 +272,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 words, found = text.as_py().split(), found.as_py()
                 edges = np.zeros(len(words) + 1, np.int64)
                 for span in found or ():
-                    edges[span["start"]] += 1
-                    edges[span["end"]] -= 1
+                    edges[span >> 32] += 1
+                    edges[span & 0xFFFFFFFF] -= 1
                 kept = [w for w, n in zip(words, np.cumsum(edges).tolist()) if not n] if found else words
                 made.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             columns = [pa.array(x, t) for x, t in zip(zip(*made), (pa.int64(), pa.int64(), pa.string()))]

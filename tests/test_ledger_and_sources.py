@@ -1,6 +1,7 @@
 """Audit ledger, lake tables, manifest CSV, JDBC and warehouse endpoints on rows built here."""
 
 import os
+import time
 import uuid
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.operators import ledger as L
 from tableferry.sources import jdbc, lake, manifest
 from tableferry.sources.endpoints import LakeEndpoint, bigquery, snowflake
-from tableferry.workspace import work_area
+from tableferry.workspace import REMOVE_SHUFFLES, materialize, work_area
 
 # Made up for these tests: a credential and an account host that must never show in errors.
 SECRET = "made-up-secret"
@@ -167,3 +168,21 @@ def test_lake_endpoint_modes(spark):
         ep.write(df, "s p", "t.1", "errorifexists")
     ep.truncate("s p", "t.1")
     assert ep.read("s p", "t.1").count() == 0
+
+
+def test_stored_table_leaves_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = manager.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before, setting = shuffles(), spark.conf.get(REMOVE_SHUFFLES, None)
+    rows = spark.range(1000).repartition(3, "id")
+    stored = materialize(rows, spark, "shuffled")
+    end = time.time() + 20
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert stored.count() == rows.count() == 1000
+    assert spark.conf.get(REMOVE_SHUFFLES, None) == setting
