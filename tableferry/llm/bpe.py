@@ -15,6 +15,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def byte_characters() -> list[str]:
 
 
 class Bpe:
-    """Encoder and decoder for the JSON text of a lower-casing BPE tokenizer with word ends."""
+    """Encoder for the JSON text of a lower-casing BPE tokenizer with word ends."""
 
     def __init__(self, spec: str):
         spec = json.loads(spec)
@@ -58,7 +59,6 @@ class Bpe:
         self.bytes = [self.vocabulary[c] for c in characters]
         self.last_bytes = [self.vocabulary[c + end] for c in characters]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words = regex.compile(split["pattern"]["Regex"])
@@ -133,10 +133,6 @@ class Bpe:
                 out.append(self._recent.get(piece) or self._piece(piece))
         return b"".join(out)
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens as the vocabulary writes them, with a space between; the file names no decoder."""
-        return " ".join(map(self.tokens.__getitem__, ids))
-
 
 _loaded: dict[int, Bpe] = {}
 
@@ -167,16 +163,26 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
     return with_columns(df, text, {ids: "array<int>"}, convert)
 
 
-def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """``df`` with the text that the token ids stand for, special tokens included; null ids give an empty text."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = df.sparkSession.sparkContext.broadcast(f.read())
+def _written(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The ``tokens`` of every list of ids, joined by spaces; a null list gives an empty text."""
+    words = tokens.take(lists.flatten())
+    if words.null_count:
+        raise KeyError("an id that the tokenizer file does not have")
+    offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), words), " ")
 
-    def convert(lists: pa.Array) -> list[pa.Array]:
-        bpe = _bpe(spec)
-        return [pa.array([bpe.decode(x or []) for x in lists.to_pylist()], pa.string())]
 
-    return with_columns(df, ids, {text: "string"}, convert)
+def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+    """``df`` with the text that the token ids stand for, special tokens included; null ids give an empty text.
+
+    The tokens are written as the vocabulary has them, with a space between; the file names no decoder.  Only they are
+    sent to the workers, which keep what they load after a job as well.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = json.load(f)
+    known = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    tokens = df.sparkSession.sparkContext.broadcast(pa.array([known.get(i) for i in range(max(known) + 1)], pa.string()))
+    return with_columns(df, ids, {text: "string"}, lambda lists: [_written(lists, tokens.value)])
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:

@@ -4,7 +4,10 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,6 +71,22 @@ def test_bpe_matches_the_tokenizers_library(spark, reference):
         assert row.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_decoding_needs_no_python_object_for_each_token():
+    tokens = pa.array([None, "a", "b</w>"])
+    lists = pa.array([[1], None, [2, 1], []], pa.list_(pa.int32()))
+    assert bpe._written(lists, tokens).to_pylist() == ["a", "", "b</w> a", ""]
+    assert bpe._written(lists.slice(1, 2), tokens).to_pylist() == ["", "b</w> a"]
+    with pytest.raises(KeyError):
+        bpe._written(pa.array([[0]], pa.list_(pa.int32())), tokens)
+    many = pa.array([np.ones(1_000_000, np.int32)])
+    tracemalloc.start()
+    try:
+        assert len(bpe._written(many, tokens)[0].as_py()) == 1_999_999
+        assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_long_words_merge_like_short_ones():
     with open(bpe.tokenizer_path(), encoding="utf-8") as f:
         coder = bpe.Bpe(f.read())
