@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tableferry.llm.common import with_columns
 from tableferry.workspace import read_table
 
-#: Pieces remembered by a worker (two generations of this size), and the longest that is.
+#: Pieces remembered by a task (two generations of this size), and the longest that is.
 REMEMBERED, REMEMBERED_CHARS = 250_000, 48
 #: Above this many parts, a heap finds the lowest rank instead of a scan; the merges are the same.
 SCANNED_PARTS = 200
@@ -134,29 +134,20 @@ class Bpe:
         return b"".join(out)
 
 
-_loaded: dict[int, Bpe] = {}
-
-
-def _bpe(spec) -> Bpe:
-    """The worker's encoder for a broadcast tokenizer file."""
-    key = hash(spec.value)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = Bpe(spec.value)
-    return _loaded[key]
-
-
 def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of every whole text in ``ids``; a null text is empty and gives no ids.
 
-    The file is read once, by the session that plans the job, and sent to the workers.
+    The file is read once, by the session that plans the job, and sent to the workers.  A task makes its own encoder,
+    since workers outlive their tasks and would keep a shared one, with all pieces that it remembers.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = df.sparkSession.sparkContext.broadcast(f.read())
+    made: list[Bpe] = []
 
     def convert(texts: pa.Array) -> list[pa.Array]:
-        bpe = _bpe(spec)
-        coded = [bpe.encode(t or "") for t in texts.to_pylist()]
+        if not made:
+            made.append(Bpe(spec.value))
+        coded = [made[0].encode(t or "") for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, coded)]) // 4
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(coded), np.int32))]
 

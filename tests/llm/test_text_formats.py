@@ -1,5 +1,6 @@
 """Chat formatting, BPE and page text against independent results."""
 
+import gc
 import hashlib
 import os
 import random
@@ -7,6 +8,7 @@ import time
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,17 @@ def test_bpe_matches_the_tokenizers_library(spark, reference):
         assert row.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_encoders_go_with_their_tasks(spark):
+    texts = spark.range(0, 16, 1, 16).select(F.concat(F.lit("text "), "id").alias("text"))
+    assert bpe.encode(texts, bpe.tokenizer_path()).where("size(token_ids) > 1").collect()
+
+    def left(batches):
+        for _ in batches:
+            yield pd.DataFrame({"n": [sum(type(x).__name__ == "Bpe" for x in gc.get_objects())]})
+
+    assert sum(r.n for r in spark.range(0, 16, 1, 16).mapInPandas(left, "n long").collect()) == 0
+
+
 def test_decoding_needs_no_python_object_for_each_token():
     tokens = pa.array([None, "a", "b</w>"])
     lists = pa.array([[1], None, [2, 1], []], pa.list_(pa.int32()))
