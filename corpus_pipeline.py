@@ -58,9 +58,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of every text and the text that they decode to."""
+    """Add the token ids of every text and the text that they decode to.
+
+    The ids are stored first, so that a task needs one Python worker at a time and not two.
+    """
     path = bpe.tokenizer_path()
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.decode(materialize(bpe.encode(docs, path), spark, "token-ids"), path)
 
 
 STAGES = [

@@ -26,3 +26,10 @@ def test_further_columns_pass_through_every_filtering_stage(spark, sf0001):
         assert found.columns == docs.columns
         assert [tuple(r) for r in found.select("score", "lang_pred", "n_dropped").distinct().collect()] == [(7.5, "x", 3)]
         assert stage(spark, docs.limit(0), sf0001).count() == 0
+
+
+def test_token_encoding_runs_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    coded = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: len(r.token_ids) > 0 for r in coded.collect()} == {1: True, 2: False}
